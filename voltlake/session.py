@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Setting that names the root folder for tables the jobs store.
 WAREHOUSE_CONF = "voltlake.warehouse"
+# Layout version of stored tables and job state; bumped when their meaning
+# changes, so a job never resumes from state an older layout wrote.
+LAYOUT_VERSION = "v1"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -41,21 +45,34 @@ def warehouse(spark: SparkSession, root: str | None = None, *parts: str) -> str:
     """Folder for stored tables.
 
     ``voltlake.warehouse`` when set, else a folder inside the shared checkpoint
-    folder.  When ``root`` (the landing folder a job reads) is given, tables
+    folder, else one inside the session's SQL warehouse folder.  When ``root`` (the landing folder a job reads) is given, tables
     are kept apart per input so jobs over different inputs never mix.
     """
     base = spark.conf.get(WAREHOUSE_CONF, None)
     if not base:
         ckpt = checkpoint_dir(spark)
-        if not ckpt:
-            raise RuntimeError(
-                f"no storage folder: set {WAREHOUSE_CONF} or spark.checkpoint.dir to a shared folder"
-            )
-        base = ckpt.rstrip("/") + "/voltlake-warehouse"
-    path = base.rstrip("/")
+        if ckpt:
+            base = ckpt.rstrip("/") + "/voltlake-warehouse"
+        else:
+            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/voltlake"
+    path = f"{base.rstrip('/')}/{LAYOUT_VERSION}"
     if root is not None:
         tag = hashlib.sha1(os.path.abspath(root).encode() if "://" not in root else root.encode()).hexdigest()[:12]
         path = f"{path}/input-{tag}"
     for p in parts:
         path = f"{path}/{p}"
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df``: a reliable checkpoint, or a written scratch table.
+
+    Uses ``checkpoint()`` when the session names a checkpoint folder; otherwise
+    writes the rows under the warehouse folder and reads them back.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    path = warehouse(spark, None, "_scratch", uuid.uuid4().hex)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
