@@ -1,15 +1,23 @@
 """Strict, non-raising parsers for reading text.
 
-Each parser guards its input with a regular expression first and only then
-casts with a ``try_`` function, so junk becomes NULL (and the row stays) even
-under ANSI mode.  Timestamps are rebuilt into a canonical ISO form with an
-explicit offset before parsing, which makes the result independent of the
-session time zone.
+Each parser guards its input with a regular expression and only then casts
+with a ``try_`` function, so junk becomes NULL (and the row stays) even under
+ANSI mode.  Timestamps are rebuilt into a canonical ISO form with an explicit
+offset before parsing, which makes the result independent of the session
+time zone.
+
+Two forms are offered.  The column functions (``parse_decimal``, ...) are
+convenient for ad-hoc use.  The ``add_*`` DataFrame functions produce the
+same values in staged projections: each regular expression runs once per row
+and later steps read its result as a column.  (Spark does not share
+sub-expressions that sit inside ``CASE WHEN`` branches, so the one-expression
+form re-evaluates its regexes several times per row.)  Bulk jobs use the
+staged form.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Decimal literal: optional sign, digits with an optional fraction (or a bare
@@ -26,12 +34,74 @@ _ISO = (
     r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 )
 _COMPACT_DATE = r"^[0-9]{8}$"
+# Field separator for the one-pass ISO split; cannot occur in valid input.
+_SEP = "\u0001"
+
+_POS_INF = float("inf")
+_NEG_INF = float("-inf")
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# -- shared steps ---------------------------------------------------------------
+
+
+def _number_from_literal(literal: Column) -> Column:
+    return F.when(literal != "", literal.try_cast("double"))
+
+
+def _finite(number: Column) -> Column:
+    return F.when(~F.isnan(number) & (F.abs(number) != F.lit(_POS_INF)), number)
+
+
+def _decimal_result(number: Column, infinity_text: Column, allow_infinite: bool) -> Column:
+    """From the cast literal and the matched infinity text (``''`` when none)."""
+    if not allow_infinite:
+        return _finite(number)
+    spelled = F.when(
+        infinity_text != "",
+        F.when(F.ltrim(infinity_text).startswith("-"), F.lit(_NEG_INF)).otherwise(F.lit(_POS_INF)),
+    )
+    overflow = F.when(F.abs(number) == F.lit(_POS_INF), number)
+    return F.coalesce(_finite(number), spelled, overflow)
+
+
+def _iso_canonical(parts: Column) -> Column:
+    """Canonical ``yyyy-MM-ddTHH:mm:ss[.f]+HH:MM`` from [date, HH:mm, :ss.f, offset]."""
+    date, hm, sec, off = parts[0], parts[1], parts[2], parts[3]
+    digits = F.translate(off, ":", "")
+    offset = (
+        F.when((off == "") | (off == "Z"), F.lit("Z"))
+        .when(F.length(digits) == 3, F.concat(digits, F.lit(":00")))
+        .otherwise(F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2)))
+    )
+    return F.concat(
+        date,
+        F.lit("T"),
+        F.when(hm == "", F.lit("00:00")).otherwise(hm),
+        F.when(sec == "", F.lit(":00")).otherwise(sec),
+        offset,
+    )
+
+
+def _iso_parts(c: Column) -> Column:
+    """One regex pass: the four ISO fields, or an array of one element when no match."""
+    joined = F.regexp_replace(c, _ISO, _SEP.join(["$1", "$2", "$3", "$4"]))
+    return F.split(joined, _SEP)
+
+
+def _compact_canonical(c: Column) -> Column:
+    return F.concat(
+        F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2), F.lit("-"),
+        F.substring(c, 7, 2), F.lit("T00:00:00Z"),
+    )
+
+
+# -- column functions -------------------------------------------------------------
+
+
 def parse_decimal(c: Column | str, allow_infinite: bool = True) -> Column:
     """Parse a decimal literal to double.
 
@@ -42,18 +112,8 @@ def parse_decimal(c: Column | str, allow_infinite: bool = True) -> Column:
     infinity.
     """
     c = _col(c)
-    literal = F.regexp_extract(c, _DECIMAL, 1)
-    number = F.when(literal != "", literal.try_cast("double"))
-    finite = F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
-    if not allow_infinite:
-        return finite
-    sign = F.regexp_extract(c, _INFINITY, 1)
-    infinite = F.when(
-        c.rlike(_INFINITY),
-        F.when(sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-    )
-    overflow = F.when(F.abs(number) == F.lit(float("inf")), number)
-    return F.coalesce(finite, infinite, overflow)
+    number = _number_from_literal(F.regexp_extract(c, _DECIMAL, 1))
+    return _decimal_result(number, F.regexp_extract(c, _INFINITY, 0), allow_infinite)
 
 
 def parse_iso_instant(c: Column | str) -> Column:
@@ -64,35 +124,13 @@ def parse_iso_instant(c: Column | str) -> Column:
     other text give NULL.
     """
     c = _col(c)
-    date = F.regexp_extract(c, _ISO, 1)
-    hm = F.regexp_extract(c, _ISO, 2)
-    sec = F.regexp_extract(c, _ISO, 3)
-    off = F.regexp_extract(c, _ISO, 4)
-    # Canonical offset: 'Z' or +HH:MM
-    off_digits = F.regexp_replace(off, ":", "")
-    offset = (
-        F.when((off == "") | (off == "Z"), F.lit("Z"))
-        .when(F.length(off_digits) == 3, F.concat(off_digits, F.lit(":00")))
-        .otherwise(F.concat(F.substring(off_digits, 1, 3), F.lit(":"), F.substring(off_digits, 4, 2)))
-    )
-    canonical = F.concat(
-        date,
-        F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
-        offset,
-    )
-    return F.when(c.rlike(_ISO), F.try_to_timestamp(canonical))
+    return F.when(c.rlike(_ISO), F.try_to_timestamp(_iso_canonical(_iso_parts(c))))
 
 
 def parse_compact_date(c: Column | str) -> Column:
     """Parse 8-digit ``yyyyMMdd`` text naming a real date to 00:00 UTC."""
     c = _col(c)
-    canonical = F.concat(
-        F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2), F.lit("-"),
-        F.substring(c, 7, 2), F.lit("T00:00:00Z"),
-    )
-    return F.when(c.rlike(_COMPACT_DATE), F.try_to_timestamp(canonical))
+    return F.when(c.rlike(_COMPACT_DATE), F.try_to_timestamp(_compact_canonical(c)))
 
 
 def add_seconds(ts: Column | str, seconds: Column | str) -> Column:
@@ -103,5 +141,43 @@ def add_seconds(ts: Column | str, seconds: Column | str) -> Column:
     """
     ts, seconds = _col(ts), _col(seconds)
     micros = F.round(F.coalesce(seconds, F.lit(0.0)) * F.lit(1_000_000.0)).try_cast("long")
-    end = F.try_add(F.unix_micros(ts), micros)
-    return F.when(ts.isNotNull(), F.timestamp_micros(end))
+    return F.timestamp_micros(F.try_add(F.unix_micros(ts), micros))
+
+
+# -- staged DataFrame functions -----------------------------------------------------
+
+
+def add_decimal(df: DataFrame, src: str, out: str, allow_infinite: bool = True) -> DataFrame:
+    """``df`` plus column ``out`` = :func:`parse_decimal` of ``src``, one regex pass each."""
+    lit, inf, num = f"_{out}_literal", f"_{out}_infinity", f"_{out}_number"
+    staged = df.withColumns({
+        lit: F.regexp_extract(F.col(src), _DECIMAL, 1),
+        inf: F.regexp_extract(F.col(src), _INFINITY, 0) if allow_infinite else F.lit(""),
+    })
+    staged = staged.withColumn(num, _number_from_literal(F.col(lit)))
+    staged = staged.withColumn(out, _decimal_result(F.col(num), F.col(inf), allow_infinite))
+    return staged.drop(lit, inf, num)
+
+
+def add_iso_instant(df: DataFrame, src: str, out: str) -> DataFrame:
+    """``df`` plus column ``out`` = :func:`parse_iso_instant` of ``src``, one regex pass."""
+    parts = f"_{out}_parts"
+    staged = df.withColumn(parts, _iso_parts(F.col(src)))
+    staged = staged.withColumn(
+        out,
+        F.when(
+            (F.size(F.col(parts)) == 4) & ~F.col(src).contains(_SEP),
+            F.try_to_timestamp(_iso_canonical(F.col(parts))),
+        ),
+    )
+    return staged.drop(parts)
+
+
+def add_compact_date(df: DataFrame, src: str, out: str) -> DataFrame:
+    """``df`` plus column ``out`` = :func:`parse_compact_date` of ``src``."""
+    return df.withColumn(out, parse_compact_date(src))
+
+
+def add_interval_end(df: DataFrame, start: str, seconds: str, out: str) -> DataFrame:
+    """``df`` plus column ``out`` = ``start`` + ``seconds`` (see :func:`add_seconds`)."""
+    return df.withColumn(out, add_seconds(start, seconds))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.nulls import missing_to_null
-from voltlake.functions.parsing import add_seconds, parse_compact_date, parse_decimal, parse_iso_instant
+from voltlake.functions.parsing import add_compact_date, add_decimal, add_interval_end, add_iso_instant
 from voltlake.schemas import (
     INTERVAL_COLUMNS,
     LINEAGE,
@@ -129,25 +129,27 @@ def conform_readings(raw: DataFrame, utility: str) -> DataFrame:
 
     Utility 1 starts are ISO-8601 instants; utility 2 starts are ``yyyyMMdd``
     dates at 00:00 UTC.  Utility 2 readings carry no service point here; see
-    :func:`attach_meter_service_point`.
+    :func:`attach_meter_service_point`.  Parsing runs in staged projections so
+    each regular expression is evaluated once per row.
     """
     mapping = READING_TEXT_MAPPING[utility]
     present = set(raw.columns)
-    ts_text = missing_to_null(F.col("timestamp"))
-    start = parse_iso_instant(ts_text) if utility == UTILITY1 else parse_compact_date(ts_text)
-    duration = parse_decimal(missing_to_null(F.col("duration")), allow_infinite=False)
-    exprs = {
-        "utility_id": F.lit(utility),
-        "interval_start_ts": start,
-        "duration_seconds": duration,
-        "value": parse_decimal(missing_to_null(F.col("value")), allow_infinite=True),
-    }
-    for c, src in mapping.items():
-        exprs[c] = _text(src, present)
-    staged = raw.select(*[e.alias(c) for c, e in exprs.items()], *LINEAGE)
-    staged = staged.withColumn(
-        "interval_end_ts", add_seconds("interval_start_ts", "duration_seconds")
+    text = {c: _text(src, present) for c, src in mapping.items()}
+    staged = raw.select(
+        F.lit(utility).alias("utility_id"),
+        *[e.alias(c) for c, e in text.items()],
+        missing_to_null(F.col("timestamp")).alias("_ts_text"),
+        missing_to_null(F.col("duration")).alias("_duration_text"),
+        missing_to_null(F.col("value")).alias("_value_text"),
+        *LINEAGE,
     )
+    if utility == UTILITY1:
+        staged = add_iso_instant(staged, "_ts_text", "interval_start_ts")
+    else:
+        staged = add_compact_date(staged, "_ts_text", "interval_start_ts")
+    staged = add_decimal(staged, "_duration_text", "duration_seconds", allow_infinite=False)
+    staged = add_decimal(staged, "_value_text", "value", allow_infinite=True)
+    staged = add_interval_end(staged, "interval_start_ts", "duration_seconds", "interval_end_ts")
     return staged.select(*INTERVAL_COLUMNS, *LINEAGE)
 
 

@@ -32,13 +32,17 @@ def usage_rollup(
     ``readings`` needs ``utility_id``, ``service_point_id``,
     ``interval_start_ts``, ``value`` and the ``order`` columns.  Rows without
     a start are dropped; missing IDs pool under the unknown sentinels.
+
+    Start-less rows form their own (NULL bucket) groups, which are removed
+    after aggregating.  A filter on the aggregate cannot be pushed below it,
+    so the start's parse expression is not re-evaluated as an early filter.
     """
     period_unit(window)
     extra_keys = list(extra_keys)
     v = F.col("value")
     start_ntz = to_naive_utc("interval_start_ts")
     bucket_start, _ = bucket_bounds("interval_start_ts", window)
-    staged = readings.where(F.col("interval_start_ts").isNotNull()).select(
+    staged = readings.select(
         F.coalesce(F.col("utility_id"), F.lit(UNKNOWN_UTILITY)).alias("utility_id"),
         F.coalesce(F.col("service_point_id"), F.lit(UNKNOWN_SERVICE_POINT)).alias("service_point_id"),
         *extra_keys,
@@ -56,7 +60,8 @@ def usage_rollup(
         F.count(v).alias("interval_count"),
         F.min_by(reading, peak_order).alias("_peak"),
         F.min_by(reading, pit_order).alias("_pit"),
-    )
+        F.count("ts").alias("_starts"),
+    ).where(F.col("_starts") > 0)
     _, span = period_unit(window)
     return agg.select(
         "utility_id",

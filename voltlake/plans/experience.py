@@ -71,13 +71,15 @@ def usage_by_zip3(spark: SparkSession, root: str) -> DataFrame:
     fact = usage_fact(layers, "external")
     day = F.date_trunc("DAY", F.col("interval_start_ts").cast("timestamp_ntz"))
     return (
-        fact.where(F.col("interval_start_ts").isNotNull())
-        .groupBy("utility_id", F.col("zip").alias("zip3"), day.alias("bucket_start"))
+        fact.groupBy("utility_id", F.col("zip").alias("zip3"), day.alias("bucket_start"))
         .agg(
             F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_usage"),
             F.count("value").alias("interval_count"),
             F.count_distinct("service_point_id").alias("service_points"),
+            F.count("interval_start_ts").alias("_starts"),
         )
+        .where(F.col("_starts") > 0)
+        .drop("_starts")
     )
 
 

@@ -51,6 +51,21 @@ def table_path(root: str, utility: str, feed: str) -> str:
     return f"{root.rstrip('/')}/{utility}_{feed}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A file written as one large row group (or one gzip file) is read by a
+    single task, which then parses and pre-aggregates every row alone.  Such a
+    scan is redistributed round-robin over the default parallelism; a scan
+    that already has enough splits (the normal case for big inputs) is left
+    as it is, so large jobs pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_landing_table(spark: SparkSession, root: str, utility: str, feed: str) -> DataFrame:
     """One landing table on the feed's fixed all-text schema."""
     spec = feed_spec(utility, feed)
@@ -58,7 +73,7 @@ def read_landing_table(spark: SparkSession, root: str, utility: str, feed: str)
     lowered = {c.strip().lower() for c in raw.columns}
     if not {"src_file", "src_line"} <= lowered:
         raise MissingColumnError(f"{spec.table}: landing table lacks src_file/src_line")
-    return to_feed_schema(raw, spec)
+    return spread(to_feed_schema(raw, spec))
 
 
 def read_feeds(spark: SparkSession, root: str) -> dict[tuple[str, str], DataFrame]:
