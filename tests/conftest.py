@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -11,11 +10,6 @@ from pyspark.sql import SparkSession
 from voltlake.session import WAREHOUSE_CONF, ensure_checkpoint_dir
 
 
-def data_dir(name: str) -> str:
-    """A test-data folder (``sf0.001``, ``sf0.01``, ``sf0.1``, ``odd``) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

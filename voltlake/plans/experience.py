@@ -18,9 +18,13 @@ from voltlake.schemas import SUMMARY_COLUMNS
 from voltlake.session import warehouse
 
 
-def usage_summary(layers: Layers, window: str = "D", last_write_wins: bool = False, by_channel: bool = False) -> DataFrame:
+def usage_summary(
+    layers: Layers, window: str = "D", last_write_wins: bool = False, by_channel: bool = False,
+    by_meter: bool = False,
+) -> DataFrame:
     readings = layers.intervals(last=True) if last_write_wins else layers.first_intervals
-    return usage_rollup(readings, window, extra_keys=("channel",) if by_channel else ())
+    extra = (("meter_id",) if by_meter else ()) + (("channel",) if by_channel else ())
+    return usage_rollup(readings, window, extra_keys=extra)
 
 
 def usage_summary_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -60,6 +64,11 @@ def usage_summary_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return usage_summary(Layers(spark, root), "D", by_channel=True)
 
 
+def usage_summary_by_meter(spark: SparkSession, root: str) -> DataFrame:
+    """Daily usage per service point and meter, to single out one meter of a service point."""
+    return usage_summary(Layers(spark, root), "D", by_meter=True)
+
+
 def usage_summary_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Daily, over readings where the last record in file order per key wins."""
     return usage_summary(Layers(spark, root), "D", last_write_wins=True)

@@ -43,6 +43,7 @@ USAGE_SUMMARY_QUARTERLY_SQL = rollup("quarter")
 USAGE_SUMMARY_YEARLY_SQL = rollup("year")
 USAGE_SUMMARY_BY_CHANNEL_SQL = rollup("day", extra="channel")
 USAGE_SUMMARY_CORRECTED_SQL = rollup("day", source="lww_intervals")
+USAGE_SUMMARY_BY_METER_SQL = rollup("day", extra="meter_id")
 EXPERIENCE_BUILD_SQL = USAGE_SUMMARY_DAILY_SQL
 
 

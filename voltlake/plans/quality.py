@@ -291,13 +291,13 @@ def _value_stats(hist: ValueHistogram) -> dict:
     return row.asDict()
 
 
-def value_profile(layers: Layers) -> DataFrame:
+def value_profile(layers: Layers, hist: ValueHistogram | None = None) -> DataFrame:
     """Range, mean, exact median, zeros and negatives of reading values.
 
     One scan of the readings builds the value histogram; everything else is
     read from it.
     """
-    hist = ValueHistogram(layers.first_intervals, "value")
+    hist = hist or ValueHistogram(layers.first_intervals, "value")
     s = _value_stats(hist)
     (median,) = hist.quantiles([0.5])
     rows = s["rows"]
@@ -348,9 +348,9 @@ def _outliers(layers: Layers, q1: float | None, q3: float | None) -> DataFrame:
     )
 
 
-def iqr_outliers(layers: Layers) -> DataFrame:
+def iqr_outliers(layers: Layers, hist: ValueHistogram | None = None) -> DataFrame:
     """Values beyond 1.5 IQR of the exact quartiles, counted from the value histogram."""
-    hist = ValueHistogram(layers.first_intervals, "value")
+    hist = hist or ValueHistogram(layers.first_intervals, "value")
     q1, q3 = hist.quantiles([0.25, 0.75])
     rows = _value_stats(hist)["rows"]
     if q1 is None:
@@ -374,6 +374,23 @@ def iqr_outliers_approx(layers: Layers, accuracy: int = 10000) -> DataFrame:
     return _outliers(layers, row["q1"], row["q3"])
 
 
+def channel_profile(layers: Layers) -> DataFrame:
+    """Readings, missing values and value range per utility and channel.
+
+    Channels carry different units (kWh, kVARh, kW), so a value profile over
+    all of them hides unit-specific problems.
+    """
+    v = F.col("value")
+    return layers.first_intervals.groupBy("utility_id", "channel").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(v.isNull()).alias("null_values"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+        F.avg(v).alias("mean_value"),
+        F.count_if(v < 0).alias("negatives"),
+    )
+
+
 def timestamp_profile(layers: Layers) -> DataFrame:
     """Earliest and latest start, floored day span, unparsed and pre-2020 starts."""
     ts = F.col("interval_start_ts")
@@ -510,6 +527,11 @@ def dq_timestamp_profile(spark: SparkSession, root: str) -> DataFrame:
     return timestamp_profile(Layers(spark, root))
 
 
+def dq_channel_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Reading value profile per utility and channel."""
+    return channel_profile(Layers(spark, root))
+
+
 def dq_linkage_rate(spark: SparkSession, root: str) -> DataFrame:
     return linkage_rate(Layers(spark, root))
 
@@ -620,9 +642,10 @@ def dq_snapshot(spark: SparkSession, root: str) -> DataFrame:
         scope=F.concat_ws(".", "table_name", "column_name"),
         status=F.when(F.col("complete"), F.lit("ok")).otherwise(F.lit("incomplete")),
     )
-    add("values", value_profile(layers), ["min_value", "max_value", "mean_value", "median_value",
-                                            "zeros", "zero_pct", "negatives"])
-    add("values", iqr_outliers(layers), ["q1", "q3", "outliers", "outlier_pct"])
+    hist = ValueHistogram(layers.first_intervals, "value")
+    add("values", value_profile(layers, hist), ["min_value", "max_value", "mean_value", "median_value",
+                                                  "zeros", "zero_pct", "negatives"])
+    add("values", iqr_outliers(layers, hist), ["q1", "q3", "outliers", "outlier_pct"])
     ts = timestamp_profile(layers).select(
         F.unix_micros("min_start").alias("min_start_epoch_us"),
         F.unix_micros("max_start").alias("max_start_epoch_us"),

@@ -158,6 +158,13 @@ SELECT min(interval_start_ts) AS min_start, max(interval_start_ts) AS max_start,
 FROM std_intervals
 """)
 
+DQ_CHANNEL_PROFILE_SQL = with_conformed("""
+SELECT utility_id, channel, count(*) AS readings, count(*) FILTER (WHERE value IS NULL) AS null_values,
+  min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
+  count(*) FILTER (WHERE value < 0) AS negatives
+FROM std_intervals GROUP BY ALL
+""")
+
 DQ_LINKAGE_RATE_SQL = with_conformed(f""",
 {_ORPHAN_IDS},
 l AS (SELECT count(*) AS readings,

@@ -29,7 +29,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext handle
+        return None
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

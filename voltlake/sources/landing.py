@@ -60,20 +60,29 @@ def spread(df: DataFrame) -> DataFrame:
     that already has enough splits (the normal case for big inputs) is left
     as it is, so large jobs pay no extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a SparkContext handle: keep the scan as planned
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
 
 def read_landing_table(spark: SparkSession, root: str, utility: str, feed: str) -> DataFrame:
-    """One landing table on the feed's fixed all-text schema."""
+    """One landing table on the feed's fixed all-text schema.
+
+    Reading feeds (nearly all rows) are spread when their scan is too narrow;
+    service point and meter feeds are small and read as they are.
+    """
     spec = feed_spec(utility, feed)
     raw = spark.read.parquet(table_path(root, utility, feed))
     lowered = {c.strip().lower() for c in raw.columns}
     if not {"src_file", "src_line"} <= lowered:
         raise MissingColumnError(f"{spec.table}: landing table lacks src_file/src_line")
-    return spread(to_feed_schema(raw, spec))
+    conformed = to_feed_schema(raw, spec)
+    return spread(conformed) if feed == "intervals" else conformed
 
 
 def read_feeds(spark: SparkSession, root: str) -> dict[tuple[str, str], DataFrame]:
