@@ -59,8 +59,9 @@ def test_first_and_last_per_key_follow_file_order(spark):
     last = {r.k: r.v for r in last_per_key(df, ["k", "k2"]).collect()}
     assert first == {"k1": "a", None: "n2"}
     assert last == {"k1": "b", None: "n1"}
-    again = first_per_key(first_per_key(df, ["k", "k2"]), ["k", "k2"])
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first_per_key(df, ["k", "k2"]).collect()))
+    once = first_per_key(df, ["k", "k2"])
+    again = first_per_key(once, ["k", "k2"])
+    assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
 
 
 def test_left_lookup_keeps_rows_and_never_matches_nulls(spark):

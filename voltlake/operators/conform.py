@@ -158,11 +158,14 @@ def attach_meter_service_point(readings: DataFrame, meters: DataFrame, utility:
 
     ``meters`` must hold one row per (utility_id, meter_id).  A NULL or
     unknown meter ID gives a NULL service point; no row is added or lost.
+    The lookup joins on (utility_id, meter_id) against the whole meter table,
+    so a job that also joins meters for enrichment shares one meter shuffle.
     """
     from voltlake.operators.joins import left_lookup
 
-    lookup = meters.where((F.col("utility_id") == utility) & F.col("meter_id").isNotNull()).select(
-        "meter_id", F.col("service_point_id").alias("_meter_service_point")
+    lookup = meters.where(F.col("meter_id").isNotNull()).select(
+        "utility_id", "meter_id", F.col("service_point_id").alias("_meter_service_point")
     )
-    joined = left_lookup(readings.drop("service_point_id"), lookup, ["meter_id"])
+    tagged = readings.drop("service_point_id").withColumn("utility_id", F.lit(utility))
+    joined = left_lookup(tagged, lookup, ["utility_id", "meter_id"])
     return joined.withColumnRenamed("_meter_service_point", "service_point_id").select(*readings.columns)

@@ -271,7 +271,7 @@ def completeness(layers: Layers) -> DataFrame:
                 _pct(F.col("n"), F.col("_rows")).alias("pct_non_null"),
             )
         )
-    return _union(parts).withColumn("complete", F.col("pct_non_null") == 100.0)
+    return _union(parts).withColumn("complete", F.coalesce(F.col("pct_non_null") == 100.0, F.lit(False)))
 
 
 # -- value and time profiles -----------------------------------------------------

@@ -113,7 +113,7 @@ c AS (
   UNION ALL SELECT 'service_points', 'city', count(city), count(*) FROM std_service_points
   UNION ALL SELECT 'service_points', 'zip', count(zip), count(*) FROM std_service_points)
 SELECT table_name, column_name, CASE WHEN r > 0 THEN 100.0 * n / r END AS pct_non_null,
-  CASE WHEN r > 0 THEN 100.0 * n / r END = 100 AS complete
+  coalesce(CASE WHEN r > 0 THEN 100.0 * n / r END = 100, false) AS complete
 FROM c
 """)
 
