@@ -124,6 +124,7 @@ def test_unknown_period_rejected():
 
 
 def test_masking_levels(spark):
+    # made-up addresses for the test
     df = spark.createDataFrame(
         [("1 Elm St", None, "Apt 2", "01234", "Albany"), (None, "5", None, "14850-1234", "Ithaca"),
          ("x", None, None, "12", "Troy"), (None, None, None, None, "Utica")],

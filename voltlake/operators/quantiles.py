@@ -32,14 +32,6 @@ from pyspark.sql import functions as F
 from voltlake.session import materialize
 
 
-def _partitions(df: DataFrame) -> int:
-    try:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    except ValueError:
-        n = 200
-    return max(1, n)
-
-
 class ValueHistogram:
     """Rows per distinct value of one column, range-partitioned and materialized.
 
@@ -53,7 +45,9 @@ class ValueHistogram:
             .groupBy("v")
             .agg(F.count(F.lit(1)).alias("c"))
         )
-        ranged = hist.repartitionByRange(_partitions(df), "v").withColumn("pid", F.spark_partition_id())
+        # No explicit partition count: adaptive execution may merge adjacent
+        # ranges of a small histogram, and merged ranges stay in value order.
+        ranged = hist.repartitionByRange("v").withColumn("pid", F.spark_partition_id())
         self.frame = materialize(ranged)
         self._parts: list[tuple[int, int, int]] | None = None
 

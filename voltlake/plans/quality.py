@@ -73,12 +73,32 @@ def _duplicate_columns(totals: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_rate_approx(layers: Layers, rsd: float = 0.005) -> DataFrame:
-    """As :func:`duplicate_rate`, with a HyperLogLog++ distinct-key estimate."""
+# HLL sketch size (log2 of buckets): typical relative error about 0.2%.
+HLL_LG_K = 18
+
+
+def key_hash(*cols: str) -> Column:
+    """64-bit hash of a composite key where NULL parts stay distinguishable.
+
+    Spark's hash functions skip NULL inputs, so (NULL, 'a') and ('a', NULL)
+    would hash alike; each part is paired with its NULL flag instead.
+    """
+    parts = []
+    for c in cols:
+        parts += [F.coalesce(F.col(c), F.lit("")), F.col(c).isNull()]
+    return F.xxhash64(*parts)
+
+
+def duplicate_rate_approx(layers: Layers, lg_k: int = HLL_LG_K) -> DataFrame:
+    """As :func:`duplicate_rate`, with an HLL sketch estimate of the distinct keys.
+
+    The sketch is a mergeable binary buffer, so map tasks combine their own
+    sketches and only those move through the shuffle.
+    """
     keys = _raw_u2_keys(layers)
     totals = keys.agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.approx_count_distinct(F.struct(*DUPLICATE_KEY), rsd).alias("distinct_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(key_hash(*DUPLICATE_KEY), lg_k)).alias("distinct_keys"),
     )
     return _duplicate_columns(totals)
 
@@ -420,9 +440,10 @@ def summary_profile(summary: DataFrame) -> DataFrame:
     return agg.withColumn("is_empty", F.col("summary_rows") == 0)
 
 
-def approx_distinct_service_points(summary: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct service points in a summary."""
-    return summary.agg(F.approx_count_distinct("service_point_id", rsd).alias("service_points_est"))
+def approx_distinct_service_points(summary: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HLL sketch estimate of distinct service points in a summary (0 when empty)."""
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("service_point_id", lg_k))
+    return summary.agg(F.coalesce(est, F.lit(0)).cast("long").alias("service_points_est"))
 
 
 # -- issues ----------------------------------------------------------------------------
