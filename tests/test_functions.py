@@ -159,3 +159,11 @@ def test_utility_inference(spark):
                                    "UTILITY1", "UTILITY2"]
     assert [r[1] for r in got] == ["UTILITY1", "UTILITY2", "UTILITY2", "UTILITY2", "UTILITY1", "UTILITY2",
                                    "UTILITY1", "UTILITY2"]
+
+
+def test_bucket_bounds_are_naive_utc(spark):
+    df = spark.createDataFrame([("2025-01-30T20:30:00-05:00",)], "s string")
+    for window in ("h", "D", "W", "M", "Q", "Y"):
+        s, e = bucket_bounds(parse_iso_instant("s"), window)
+        types = [f.dataType.simpleString() for f in df.select(s, e).schema.fields]
+        assert types == ["timestamp_ntz", "timestamp_ntz"]

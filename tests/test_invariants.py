@@ -95,3 +95,18 @@ def test_approximate_checks_within_their_bounds(spark, root):
     for p, v in ((0.25, q.q1), (0.75, q.q3)):
         ranks = [i + 1 for i, x in enumerate(values) if x == v]
         assert any(abs(i - p * n) <= 0.01 * n for i in ranks)
+
+
+def test_published_column_types(spark, root):
+    summary = experience.usage_summary_daily(spark, root)
+    types = {f.name: f.dataType.simpleString() for f in summary.schema.fields}
+    assert types == {
+        "utility_id": "string", "service_point_id": "string", "bucket_start": "timestamp_ntz",
+        "bucket_end": "timestamp_ntz", "total_usage": "double", "interval_count": "bigint",
+        "peak_usage_value": "double", "peak_usage_ts": "timestamp_ntz", "pit_usage_value": "double",
+        "pit_usage_ts": "timestamp_ntz",
+    }
+    zip3 = {f.name: f.dataType.simpleString() for f in experience.usage_by_zip3(spark, root).schema.fields}
+    assert zip3["bucket_start"] == "timestamp_ntz"
+    iv = {f.name: f.dataType.simpleString() for f in standardized.standardize_intervals(spark, root).schema.fields}
+    assert iv["interval_start_ts"] == iv["interval_end_ts"] == "timestamp"

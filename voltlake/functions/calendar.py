@@ -50,6 +50,7 @@ def to_naive_utc(ts: Column | str) -> Column:
 def bucket_bounds(ts: Column | str, window: str = "D") -> tuple[Column, Column]:
     """(bucket_start, bucket_end) of the calendar period holding ``ts``."""
     unit, span = period_unit(window)
-    start = F.date_trunc(unit, to_naive_utc(ts))
+    # date_trunc always returns a session-zone timestamp; cast back to naive UTC.
+    start = F.date_trunc(unit, to_naive_utc(ts)).cast("timestamp_ntz")
     end = start + F.expr(span) - F.expr("INTERVAL 1 MICROSECOND")
     return start, end

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.functions.calendar import bucket_bounds
 from voltlake.operators.rollup import usage_rollup
 from voltlake.plans.layers import Layers
 from voltlake.plans.product import usage_fact
@@ -78,7 +79,7 @@ def usage_by_zip3(spark: SparkSession, root: str) -> DataFrame:
     """Daily usage per utility and masked three-digit ZIP area, from the masked fact."""
     layers = Layers(spark, root)
     fact = usage_fact(layers, "external")
-    day = F.date_trunc("DAY", F.col("interval_start_ts").cast("timestamp_ntz"))
+    day, _ = bucket_bounds("interval_start_ts", "D")
     return (
         fact.groupBy("utility_id", F.col("zip").alias("zip3"), day.alias("bucket_start"))
         .agg(
