@@ -411,6 +411,25 @@ def channel_profile(layers: Layers) -> DataFrame:
     )
 
 
+def drop_lateness(layers: Layers) -> DataFrame:
+    """Reading records per utility and monthly drop, and how many arrived late.
+
+    A record is late when its start's UTC month lies before the month of the
+    drop folder that delivered it.  Counts raw records (before dedup), since
+    lateness is a property of delivery.
+    """
+    from voltlake.plans.incremental import drop_of
+
+    records = layers.reading_records(UTILITY1).unionByName(layers.reading_records(UTILITY2))
+    month = F.date_format(F.col("interval_start_ts").cast("timestamp_ntz"), "yyyy-MM")
+    agg = records.withColumn("drop", drop_of()).groupBy("utility_id", "drop").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("interval_start_ts").alias("parsed_starts"),
+        F.count_if(month < F.col("drop")).alias("late_records"),
+    )
+    return agg.withColumn("late_pct", _pct(F.col("late_records"), F.col("parsed_starts")))
+
+
 def timestamp_profile(layers: Layers) -> DataFrame:
     """Earliest and latest start, floored day span, unparsed and pre-2020 starts."""
     ts = F.col("interval_start_ts")
@@ -548,6 +567,11 @@ def dq_timestamp_profile(spark: SparkSession, root: str) -> DataFrame:
     return timestamp_profile(Layers(spark, root))
 
 
+def dq_drop_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Late reading records per utility and monthly drop."""
+    return drop_lateness(Layers(spark, root))
+
+
 def dq_channel_profile(spark: SparkSession, root: str) -> DataFrame:
     """Reading value profile per utility and channel."""
     return channel_profile(Layers(spark, root))
@@ -676,6 +700,8 @@ def dq_snapshot(spark: SparkSession, root: str) -> DataFrame:
     prof = summary_profile(summary)
     add("summary", prof, ["summary_rows", "service_points", "mean_total_usage", "max_peak_usage"],
         status=F.when(F.col("is_empty"), F.lit("empty")).otherwise(F.lit("ok")))
+    add("delivery", drop_lateness(layers), ["records", "late_records", "late_pct"],
+        scope=F.concat_ws("/", "utility_id", "drop"))
     add("issues", issues(layers), ["observed"], scope=F.col("rule"), status=F.lit("fail"))
     return _union(parts)
 

@@ -165,6 +165,15 @@ SELECT utility_id, channel, count(*) AS readings, count(*) FILTER (WHERE value I
 FROM std_intervals GROUP BY ALL
 """)
 
+DQ_DROP_LATENESS_SQL = with_conformed(""",
+r AS (SELECT utility_id, regexp_extract(src_file, '(?:^|/)([0-9]{4}-[0-9]{2})/', 1) AS "drop",
+        interval_start_ts FROM (SELECT * FROM u1_readings UNION ALL BY NAME SELECT * FROM u2_parsed)),
+a AS (SELECT utility_id, "drop", count(*) AS records, count(interval_start_ts) AS parsed_starts,
+        count(*) FILTER (WHERE strftime(interval_start_ts, '%Y-%m') < "drop") AS late_records
+      FROM r GROUP BY ALL)
+SELECT *, CASE WHEN parsed_starts > 0 THEN 100.0 * late_records / parsed_starts END AS late_pct FROM a
+""")
+
 DQ_LINKAGE_RATE_SQL = with_conformed(f""",
 {_ORPHAN_IDS},
 l AS (SELECT count(*) AS readings,
