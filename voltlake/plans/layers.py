@@ -99,11 +99,7 @@ class Layers:
         return self.intervals(last=False)
 
 
-def published(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Drop lineage and order the published columns."""
-    return df.select(*columns)
-
-
+# Published column lists (lineage dropped) of the conformed tables.
 PUBLISHED = {
     "service_points": SERVICE_POINT_COLUMNS,
     "meters": METER_COLUMNS,
