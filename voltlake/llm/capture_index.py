@@ -220,7 +220,7 @@ def look_up(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
 
     has_page = F.col("page_id").cast("long") if "page_id" in wanted.columns else F.lit(None).cast("long")
     return wanted.select(F.col("url").cast("string"), has_page.alias("page_id")) \
-        .mapInArrow(route, "place int, prefix string").distinct() \
+        .mapInArrow(route, "place long, prefix string").distinct() \
         .repartitionByRange("prefix").sortWithinPartitions("place", "prefix").mapInArrow(read, _FOUND)
 
 
