@@ -27,6 +27,7 @@ from voltlake.llm.samples import in_fold, labelled_sample
 from voltlake.session import warehouse
 
 SAMPLE_PER_CLASS = 3000  # training documents of each label value
+GRADED_PER_CLASS = 1500  # training documents of each grade
 SAMPLE_TEXT_BYTES = 30_000  # longer documents are scored but not trained on
 VOCABULARY = "piece_bpe_32k.model"
 
@@ -74,7 +75,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> ordinal_quality.Ordinal
     """An ordinal model of three grades: 0 poor, 1 good text but toxic, 2 good."""
     graded = labels.where("quality is not null").select(
         "doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade"))
-    return ordinal_quality.train_ordinal(labelled_sample(docs, graded, "grade", (0, 1, 2), SAMPLE_PER_CLASS, SAMPLE_TEXT_BYTES))
+    return ordinal_quality.train_ordinal(labelled_sample(docs, graded, "grade", (0, 1, 2), GRADED_PER_CLASS, SAMPLE_TEXT_BYTES))
 
 
 def selected(tail):

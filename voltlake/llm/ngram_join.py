@@ -3,9 +3,10 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold.  Sets that similar have nearly equal sizes and differ in few
 shingles.  Sizes are therefore cut into bands, and within a band every set is
-split by hash into more parts than two linked sets can have differences, so at
-least one part of two linked sets is equal.  Equal parts put documents into a
-common tile; a tile holds few documents that do not link.
+split by hash into more parts than two linked sets can have differences, so
+several parts of two linked sets are equal.  Equal parts put documents into a
+common tile; tiles that a common passage has filled are left out where the
+others suffice, so a tile holds few documents that do not link.
 
 Inside tiles, hashed bitmaps bound the overlap of two sets from above, and
 only pairs within the bound have their sorted shingle arrays intersected.
@@ -36,6 +37,9 @@ SMALL_TILE = 8  # tiles of at most so many documents are compared pair by pair
 MORE_PIVOTS = 8  # each round of a tile takes so many times the pivots of the round before
 BROADCAST_IDS = 2_000_000  # candidate ids sent to every task; more are joined by a shuffle
 
+_PARITY = 64  # bit of a tile that tells neighbouring bands apart; the bits below hold a count
+_LABEL_OUT = np.uint64(2**64 - 2 * _PARITY)
+
 _TIMES = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -86,30 +90,33 @@ def _bands(percent: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=4096)
-def _parts(band: int, percent: int) -> tuple[np.ndarray, int, np.ndarray]:
-    """Hash bounds of a band's parts, how many parts must be equal, and a salt for each part."""
+def _parts(band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hash bounds of a band's parts, a salt for each part, and the label of the band's tiles.
+
+    The label, kept in a tile's lowest bits, has the parity of the band and how
+    many tiles a set may drop: one less than the parts that must be equal.
+    """
     differences = 2 * int(_bands(percent)[band]) * (100 - percent) // (100 + percent)
-    equal = 1 if differences == 0 else 2 + differences // 64
-    parts = differences + equal
+    spare = 0 if differences == 0 else 3 + differences // 32
+    parts = differences + 1 + spare
     bounds = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
-    return bounds, equal, mixed(np.arange(parts, dtype=np.uint64) + (np.uint64(band + 1) << np.uint64(40)))
+    salts = mixed(np.arange(parts, dtype=np.uint64) + (np.uint64(band + 1) << np.uint64(40)))
+    return bounds, salts, band % 2 * _PARITY + min(spare, _PARITY - 1)
 
 
 def tile_keys(own: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """The tiles of a shingle set: any two sets that link have one in common.
+    """The tiles of a shingle set in its own band and the next.
 
-    Empty parts are left out, as so many parts must be equal that one of them
-    has shingles; a set with too many empty parts keeps them.
+    In the band of the larger of two linked sets, more of their tiles are equal
+    than either may drop.
     """
     sums = np.append(np.uint64(0), np.cumsum(mixed(own)))
     band = int(np.searchsorted(_bands(percent), len(own)))
     keys = []
     for b in (band, band + 1):
-        bounds, equal, salts = _parts(b, percent)
+        bounds, salts, label = _parts(b, percent)
         cuts = np.concatenate([[0], np.searchsorted(own, bounds), [len(own)]])
-        part = mixed(sums[cuts[1:]] - sums[cuts[:-1]] + salts)
-        filled = cuts[1:] > cuts[:-1]
-        keys.append(part[filled] if len(part) - filled.sum() < equal else part)
+        keys.append(mixed(sums[cuts[1:]] - sums[cuts[:-1]] + salts) & _LABEL_OUT | np.uint64(label))
     return np.concatenate(keys)
 
 
@@ -171,6 +178,19 @@ def shared_tiles(docs: DataFrame, text: str = "text", size: int = WORDS, percent
         .where("several or low < high").select("tile", "set_id").distinct()
 
 
+def _telling_tiles(tiles: DataFrame) -> DataFrame:
+    """Drop the largest tiles of every set, as many as it may drop in each band.
+
+    Two linked sets share more tiles than that, so the smallest tile they share
+    stays in both.  What goes are tiles made by passages that many documents
+    have in common.
+    """
+    sizes = tiles.groupBy("tile").agg(F.count("*").alias("size"))
+    largest = Window.partitionBy("set_id", F.col("tile").bitwiseAND(_PARITY)).orderBy(F.desc("size"), F.desc("tile"))
+    return tiles.join(sizes, "tile").withColumn("rank", F.row_number().over(largest)) \
+        .where(F.col("rank") > F.col("tile").bitwiseAND(_PARITY - 1)).select("tile", "set_id")
+
+
 def _distinct_tiles(tiles: DataFrame) -> DataFrame:
     """One tile of those that hold the same sets."""
     kept = tiles.groupBy("tile").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(set_id))").alias("members")) \
@@ -209,18 +229,17 @@ def _shingle_table(docs: DataFrame, described: DataFrame, tiles: DataFrame, key:
         .mapInArrow(run, "set_id long, n long, bitmap array<long>, shingles array<long>")
 
 
-def _reaches(shared: Column, percent: int) -> Column:
-    return shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent
+def _may_link(percent: int) -> Column:
+    """Whether sizes and bitmaps of two sets, ``n`` and ``bitmap`` with and without ``p_``, allow a link."""
+    # every bit that differs stands for a shingle that one of the sets lacks
+    apart = sum(F.bit_count(F.col("p_bitmap")[k].bitwiseXOR(F.col("bitmap")[k])) for k in range(BITMAP_WORDS))
+    total = F.col("p_n") + F.col("n")
+    shared = F.least("p_n", "n", F.floor((total - apart) / 2))
+    return shared * 100 >= (total - shared) * percent
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of set ids that link."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"),
-                                       F.col("bitmap").alias(f"bitmap_{side}")), side)
-    # every bit that differs stands for a shingle that one of the sets lacks
-    apart = sum(F.bit_count(F.col("bitmap_a")[k].bitwiseXOR(F.col("bitmap_b")[k])) for k in range(BITMAP_WORDS))
-    pairs = pairs.where(_reaches(F.floor((F.col("n_a") + F.col("n_b") - apart) / 2), percent)).select("a", "b")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
 
@@ -269,32 +288,31 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Null, empty and blank texts have no shingles and link with nothing.
     """
     described = materialize(describe_sets(docs, key, text, size))
-    tiles = materialize(_distinct_tiles(materialize(shared_tiles(docs, text, size, percent))))
+    tiles = materialize(_telling_tiles(materialize(shared_tiles(docs, text, size, percent))))
+    tiles = materialize(_distinct_tiles(tiles))
     sets = materialize(_shingle_table(docs, described, tiles, key, text, size))
-    links, groups, reach = None, None, 1
-    while tiles.limit(1).count():
-        sizes = tiles.groupBy("tile").agg(F.count("*").alias("size"), F.min("set_id").alias("low"))
-        chosen = F.pmod(F.xxhash64("set_id"), F.col("size")) < (reach if reach > 1 else 0)
-        sized = tiles.join(sizes, "tile") \
-            .withColumn("pivot", (F.col("size") <= SMALL_TILE) | (F.col("set_id") == F.col("low")) | chosen)
-        pairs = sized.where("pivot").select("tile", F.col("set_id").alias("p")).join(tiles, "tile").where("p <> set_id") \
-            .select(F.least("p", "set_id").alias("a"), F.greatest("p", "set_id").alias("b")).distinct()
-        if groups is not None:
-            for side in ("a", "b"):
-                own = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-                pairs = pairs.join(own, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
-            pairs = pairs.where("group_a <> group_b").select("a", "b")
+    links, groups, reach = None, None, 0
+    open_tiles = materialize(tiles.join(sets.drop("shingles"), "set_id").withColumn("component", F.col("set_id")))
+    # A number from 0 to 1 for each set: tiles that share sets then also share pivots.
+    draw = F.pmod(F.xxhash64("set_id"), F.lit(1 << 30)) / (1 << 30)
+    while open_tiles.limit(1).count():
+        sizes = open_tiles.groupBy("tile").agg(F.count("*").alias("size"), F.min("set_id").alias("low"))
+        sized = open_tiles.join(sizes, "tile").withColumn(
+            "pivot", (F.col("size") <= SMALL_TILE) | (F.col("set_id") == F.col("low")) | (draw * F.col("size") < reach))
+        pivots = sized.where("pivot").select("tile", *[F.col(c).alias(f"p_{c}") for c in ("set_id", "component", "n", "bitmap")])
+        pairs = pivots.join(open_tiles, "tile").where("p_component <> component").where(_may_link(percent)) \
+            .select(F.least("p_set_id", "set_id").alias("a"), F.greatest("p_set_id", "set_id").alias("b")).distinct()
         found = _linked(pairs, sets, percent)
         groups = connected(found if links is None else found.union(links))
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         # A pivot has met its whole tile.  A tile goes on while the others in it form separate groups.
-        rest = sized.where("not pivot").select("tile", "set_id") \
+        rest = sized.where("not pivot").select("tile", "set_id", "n", "bitmap") \
             .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
             .withColumn("component", F.coalesce("component", "set_id"))
-        open_tiles = rest.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        apart = rest.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low < high").select("tile")
-        tiles = materialize(rest.select("tile", "set_id").join(open_tiles, "tile"))
-        reach *= MORE_PIVOTS
+        open_tiles = materialize(rest.join(apart, "tile"))
+        reach = max(1, reach) * MORE_PIVOTS
 
     filled = described.where("set_id is not null").select(key, "n_shingles", "set_id")
     if groups is not None:

@@ -85,7 +85,7 @@ def train_ordinal(sample: pa.Table, steps: int = 150, rate: float = 0.05, decay:
         rows += len(part)
     text, bucket, share = map(np.concatenate, (text, bucket, share))
     common = np.bincount(bucket, minlength=BUCKETS)[bucket] >= min_texts
-    text, bucket, share = text[common], bucket[common], share[common]
+    text, bucket, share = text[common].astype(np.int32), bucket[common].astype(np.int32), share[common]
 
     weight = 1 / np.bincount(y)[y] / len(grades)
     weights, first_cut, gaps = np.zeros(BUCKETS), np.zeros(1), np.zeros(len(grades) - 2)
