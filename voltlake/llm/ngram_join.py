@@ -32,7 +32,8 @@ from voltlake.session import materialize
 
 WORDS = 3
 PERCENT = 90
-BITMAP_WORDS = 8  # 64-bit words of a bitmap signature
+BITMAP_WORDS = 8  # 64-bit words of the bitmap that a set carries through its tiles
+WIDE_WORDS = 64  # of the bitmap that candidate pairs are tested with before their shingles are read
 SMALL_TILE = 8  # tiles of at most so many documents are compared pair by pair
 MORE_PIVOTS = 8  # each round of a tile takes so many times the pivots of the round before
 BROADCAST_IDS = 2_000_000  # candidate ids sent to every task; more are joined by a shuffle
@@ -74,10 +75,13 @@ def _set_id(own: np.ndarray) -> np.uint64:
     return mixed(mixed(own).sum(keepdims=True) + np.uint64(len(own)))[0]
 
 
-def _bitmap(own: np.ndarray) -> np.ndarray:
-    bits = np.zeros(64 * BITMAP_WORDS, bool)
-    bits[own % np.uint64(64 * BITMAP_WORDS)] = True
-    return np.packbits(bits).view(np.int64)
+def _bitmaps(sets: list[np.ndarray], size: int) -> pa.Array:
+    """A bitmap of ``size`` 64-bit words for each set."""
+    bits = np.zeros((len(sets), 64 * size), bool)
+    for row, own in zip(bits, sets):
+        row[own % np.uint64(64 * size)] = True
+    words = np.packbits(bits, axis=1).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * size), pa.array(words.ravel()))
 
 
 @lru_cache(maxsize=8)
@@ -133,10 +137,9 @@ def describe_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", size
                 sets = shingle_sets(part, size)
                 count = np.array([len(s) for s in sets])
                 ids = np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)
-                bitmaps = np.concatenate([_bitmap(s) for s in sets])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(count), pa.array(ids, mask=count == 0),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, len(bitmaps) + 1, BITMAP_WORDS, dtype=np.int32)), pa.array(bitmaps))],
+                     _bitmaps(sets, BITMAP_WORDS)],
                     [key, "n_shingles", "set_id", "bitmap"])
 
     rows = docs.select(F.col(key), F.col(text).cast("string").alias("_text"))
@@ -204,7 +207,7 @@ def few(df: DataFrame) -> DataFrame:
 
 
 def _shingle_table(docs: DataFrame, described: DataFrame, tiles: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """``set_id``, ``n``, ``bitmap`` and sorted ``shingles`` of every set in ``tiles``."""
+    """``set_id``, ``n``, both bitmaps and sorted ``shingles`` of every set in ``tiles``."""
     wanted = described.join(tiles.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min(key).alias("_key"))
     wanted = materialize(wanted)
 
@@ -217,22 +220,21 @@ def _shingle_table(docs: DataFrame, described: DataFrame, tiles: DataFrame, key:
                 if not sets:
                     continue
                 count = np.array([len(s) for s in sets])
-                bitmaps = np.concatenate([_bitmap(s) for s in sets])
                 yield pa.RecordBatch.from_arrays(
                     [_signed(np.array([_set_id(s) for s in sets])), pa.array(count),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, len(bitmaps) + 1, BITMAP_WORDS, dtype=np.int32)), pa.array(bitmaps)),
+                     _bitmaps(sets, BITMAP_WORDS), _bitmaps(sets, WIDE_WORDS),
                      pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)).astype(np.int32)), _signed(np.concatenate(sets)))],
-                    ["set_id", "n", "bitmap", "shingles"])
+                    ["set_id", "n", "bitmap", "wide", "shingles"])
 
     texts = docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
     return texts.join(few(wanted), "_key").select("set_id", "_text") \
-        .mapInArrow(run, "set_id long, n long, bitmap array<long>, shingles array<long>")
+        .mapInArrow(run, "set_id long, n long, bitmap array<long>, wide array<long>, shingles array<long>")
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes and bitmaps of two sets, ``n`` and ``bitmap`` with and without ``p_``, allow a link."""
+def _may_link(percent: int, column: str = "bitmap", size: int = BITMAP_WORDS) -> Column:
+    """Whether the sizes ``n``, ``p_n`` and the bitmaps of two sets allow a link."""
     # every bit that differs stands for a shingle that one of the sets lacks
-    apart = sum(F.bit_count(F.col("p_bitmap")[k].bitwiseXOR(F.col("bitmap")[k])) for k in range(BITMAP_WORDS))
+    apart = sum(F.bit_count(F.col(f"p_{column}")[k].bitwiseXOR(F.col(column)[k])) for k in range(size))
     total = F.col("p_n") + F.col("n")
     shared = F.least("p_n", "n", F.floor((total - apart) / 2))
     return shared * 100 >= (total - shared) * percent
@@ -240,6 +242,9 @@ def _may_link(percent: int) -> Column:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of set ids that link."""
+    wide = sets.select("set_id", "n", "wide")
+    pairs = pairs.join(wide.toDF("a", "p_n", "p_wide"), "a").join(wide.toDF("b", "n", "wide"), "b") \
+        .where(_may_link(percent, "wide", WIDE_WORDS)).select("a", "b")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
 
@@ -278,6 +283,15 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _still_open(tiles: DataFrame, groups: DataFrame) -> DataFrame:
+    """The tiles whose sets lie in different groups, with each set's group as ``component``."""
+    tiles = tiles.drop("component").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
+        .withColumn("component", F.coalesce("component", "set_id"))
+    apart = tiles.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("tile")
+    return materialize(tiles.join(apart, "tile"))
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = WORDS,
                       percent: int = PERCENT) -> DataFrame:
     """Group documents that are linked, directly or over others, by similarity of ``percent`` or more.
@@ -291,8 +305,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     tiles = materialize(_telling_tiles(materialize(shared_tiles(docs, text, size, percent))))
     tiles = materialize(_distinct_tiles(tiles))
     sets = materialize(_shingle_table(docs, described, tiles, key, text, size))
-    links, groups, reach = None, None, 0
-    open_tiles = materialize(tiles.join(sets.drop("shingles"), "set_id").withColumn("component", F.col("set_id")))
+    open_tiles = materialize(tiles.join(sets.select("set_id", "n", "bitmap"), "set_id").withColumn("component", F.col("set_id")))
+    # First every set meets one other, which settles most copies at the price of one comparison each.
+    low = open_tiles.groupBy("tile").agg(F.min(F.struct("set_id", "n", "bitmap")).alias("p")) \
+        .select("tile", F.col("p.set_id").alias("p_set_id"), F.col("p.n").alias("p_n"), F.col("p.bitmap").alias("p_bitmap"))
+    links = _linked(low.join(open_tiles, "tile").where("p_set_id <> set_id").where(_may_link(percent))
+                    .groupBy(F.col("set_id").alias("b")).agg(F.min("p_set_id").alias("a")).select("a", "b"), sets, percent)
+    groups, reach = connected(links), 0
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    open_tiles = _still_open(open_tiles, groups)
     # A number from 0 to 1 for each set: tiles that share sets then also share pivots.
     draw = F.pmod(F.xxhash64("set_id"), F.lit(1 << 30)) / (1 << 30)
     while open_tiles.limit(1).count():
@@ -303,21 +324,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         pairs = pivots.join(open_tiles, "tile").where("p_component <> component").where(_may_link(percent)) \
             .select(F.least("p_set_id", "set_id").alias("a"), F.greatest("p_set_id", "set_id").alias("b")).distinct()
         found = _linked(pairs, sets, percent)
-        groups = connected(found if links is None else found.union(links))
+        groups = connected(found.union(links))
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         # A pivot has met its whole tile.  A tile goes on while the others in it form separate groups.
-        rest = sized.where("not pivot").select("tile", "set_id", "n", "bitmap") \
-            .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
-            .withColumn("component", F.coalesce("component", "set_id"))
-        apart = rest.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .where("low < high").select("tile")
-        open_tiles = materialize(rest.join(apart, "tile"))
+        open_tiles = _still_open(sized.where("not pivot").select(open_tiles.columns), groups)
         reach = max(1, reach) * MORE_PIVOTS
 
     filled = described.where("set_id is not null").select(key, "n_shingles", "set_id")
-    if groups is not None:
-        filled = filled.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
-            .select(key, "n_shingles", F.coalesce("component", "set_id").alias("set_id"))
+    filled = filled.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
+        .select(key, "n_shingles", F.coalesce("component", "set_id").alias("set_id"))
     smallest = filled.groupBy("set_id").agg(F.min(key).alias("component_id"), F.count("*").alias("members")).where("members > 1")
     filled = filled.join(smallest, "set_id", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
     return filled.union(described.where("set_id is null").select(key, "n_shingles", F.col(key).alias("component_id")))
