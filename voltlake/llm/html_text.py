@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from voltlake.llm.arrays import schema_with
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg datalist".split())
+HIDDEN = set("head title script style template noscript iframe object svg datalist".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 BLOCKS = APART | set("html body div section article nav aside header footer main form address li dt dd tr td th "
                      "thead tbody tfoot caption figcaption details summary legend option".split())
