@@ -8,9 +8,13 @@ import tempfile
 
 import numpy as np
 import pytest
+from compare import data_dir
 
 from voltlake.operators import exact_quantiles, first_per_key, last_per_key, left_lookup, upsert
 from voltlake.operators.quantiles import ValueHistogram
+from voltlake.plans.layers import Layers
+from voltlake.plans.product import usage_fact
+from voltlake.plans.quality import layer_counts
 from voltlake.sources.feeds import feed_spec
 from voltlake.sources.landing import MissingColumnError, read_csv_drops, to_feed_schema
 
@@ -111,3 +115,17 @@ def test_missing_required_column_fails(spark):
     assert to_feed_schema(ok, feed_spec("utility1", "meters")).columns == [
         "meter_id", "meter_type", "meter_category", "src_file", "src_line"
     ]
+
+
+def test_lookup_matches_any_text_key_and_never_null(spark):
+    left = spark.createDataFrame([("\x00a", 1), (None, 2), ("b", 3)], "k string, v int")
+    right = spark.createDataFrame([("\x00a", "x"), (None, "y")], "k string, w string")
+    got = {r.v: r.w for r in left_lookup(left, right, ["k"]).collect()}
+    assert got == {1: "x", 2: None, 3: None}
+
+
+def test_layer_counts_show_a_fact_with_an_extra_row(spark):
+    layers = Layers(spark, data_dir("sf0.001"))
+    fact = usage_fact(layers, "external")
+    counts = {r.layer: r.total for r in layer_counts(layers, fact=fact.unionByName(fact.limit(1))).collect()}
+    assert counts["usage_fact"] == counts["intervals"] + 1

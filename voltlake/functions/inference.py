@@ -30,8 +30,3 @@ def meter_utility(service_point_id: Column | str, meter_id: Column | str) -> Col
         F.when(probe.startswith("SP-") | probe.startswith("MTR-"), F.lit(UTILITY1))
         .otherwise(F.lit(UTILITY2))
     )
-
-
-def fill_utility(utility_id: Column | str, inferred: Column) -> Column:
-    """Keep a present tag; infer only where it is missing."""
-    return F.coalesce(_col(utility_id), inferred)

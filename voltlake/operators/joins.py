@@ -3,11 +3,11 @@
 All enrichment joins are left outer equi-joins onto a right side that is
 unique on the join keys, so the left row count is preserved.  A NULL key can
 never match, yet in a shuffle join every NULL-keyed row would hash to the same
-reducer (unlinked readings are the typical hot key).  NULL key parts are
-therefore replaced, for the join only, by a salted sentinel that spreads those
-rows over many reducers and matches nothing: sentinels start with a control
-character, and right-side keys that start with it are excluded.  The salt is a
-hash of the row, so a retried task places every row exactly as before.
+reducer (unlinked readings are the typical hot key).  The join therefore has
+one more key column: 0 for rows with a full key and for the whole right side,
+and a salt above 0 for rows without one, which spreads them over many reducers.
+The salt is a hash of the row, so a retried task places every row exactly as
+before.
 
 No side is forced to broadcast: dimensions grow with the customer base, so
 adaptive execution picks a broadcast only when the measured size allows it.
@@ -20,27 +20,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-_SENTINEL = "\u0000"
 SALT_BUCKETS = 1024
 
 
 def left_lookup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``left`` left-joined to ``right`` (unique on ``keys``); NULL keys never match."""
     keys = list(keys)
-    types = {f.name: f.dataType for f in left.schema.fields}
-    if not all(isinstance(types[k], StringType) for k in keys):
-        return left.join(right, keys, "left")
-    salt = F.concat(
-        F.lit(_SENTINEL), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(SALT_BUCKETS)).cast("string")
-    )
-    join_keys = {f"_join_{k}": F.coalesce(F.col(k), salt) for k in keys}
-    lhs = left.withColumns(join_keys)
-    rhs = right.where(
-        reduce(lambda a, b: a & b, [~F.col(k).startswith(_SENTINEL) for k in keys])
-    ).withColumnsRenamed({k: f"_join_{k}" for k in keys})
-    return lhs.join(rhs, list(join_keys), "left").drop(*join_keys)
+    missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    salt = F.when(missing, 1 + F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(SALT_BUCKETS))).otherwise(F.lit(0))
+    # Always 0, but not a constant: Spark would take a constant out of the join keys.
+    zero = F.pmod(F.xxhash64(*keys), F.lit(1))
+    lhs = left.withColumn("_salt", salt.cast("long"))
+    return lhs.join(right.withColumn("_salt", zero.cast("long")), [*keys, "_salt"], "left").select(
+        *left.columns, *[c for c in right.columns if c not in keys])
 
 
 def key_exists(left: DataFrame, keys_df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from voltlake.operators.dedup import last_per_key
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,9 +24,3 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     cond = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(upd_keys[k]) for k in keys])
     kept = stored.join(upd_keys, cond, "left_anti")
     return kept.unionByName(updates.select(*stored.columns))
-
-
-def apply_drop(stored: DataFrame, drop: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge one drop: its last record in file order per key replaces the stored row."""
-    latest = last_per_key(drop, keys)
-    return upsert(stored, latest, keys)

@@ -96,13 +96,15 @@ def usage_by_zip3(spark: SparkSession, root: str) -> DataFrame:
 def experience_build(spark: SparkSession, root: str) -> DataFrame:
     """Full rebuild from the six feeds to the stored daily experience table.
 
-    Builds the conformed layers and the masked fact, rolls the fact up per
+    Builds the conformed layers, stores the masked fact, rolls the stored fact up per
     UTC day and replaces the stored table, partitioned by utility and bucket
     day, so a rerun never leaves rows of an earlier run behind.
     """
     layers = Layers(spark, root)
     fact = usage_fact(layers, "external")
-    summary = usage_rollup(fact, "D").withColumn("bucket_day", F.to_date("bucket_start"))
+    fact = overwrite(fact, warehouse(spark, root, "experience", "usage_fact"))
+    summary = usage_rollup(fact, "D").withColumn("bucket_day", F.to_date("bucket_start")) \
+        .hint("rebalance", "utility_id", "bucket_day")
     path = warehouse(spark, root, "experience", "usage_summary_daily_by_day")
     stored = overwrite(summary, path, partition_by=("utility_id", "bucket_day"))
     return stored.select(*SUMMARY_COLUMNS)

@@ -128,20 +128,18 @@ def _per_utility(df: DataFrame, layer: str) -> DataFrame:
     )
 
 
-def layer_counts(layers: Layers, summary: DataFrame | None = None) -> DataFrame:
-    """Rows per utility in each layer.
+def layer_counts(layers: Layers, summary: DataFrame | None = None, fact: DataFrame | None = None) -> DataFrame:
+    """Rows per utility in each layer; the fact is counted itself, so a lookup that adds or loses rows shows."""
+    from voltlake.plans.product import usage_fact
 
-    The fact has exactly one row per conformed reading (two left lookups onto
-    unique keys) and carries the reading's utility, so its counts are the
-    reading counts.
-    """
+    fact = usage_fact(layers, "external") if fact is None else fact
     iv = _per_utility(layers.first_intervals, "intervals")
     summary = usage_rollup(layers.first_intervals, "D") if summary is None else summary
     return _union([
         _per_utility(layers.service_points, "service_points"),
         _per_utility(layers.meters, "meters"),
         iv,
-        iv.withColumn("layer", F.lit("usage_fact")),
+        _per_utility(fact, "usage_fact"),
         _per_utility(summary, "usage_summary"),
     ])
 

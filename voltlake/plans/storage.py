@@ -21,7 +21,8 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # with the written schema, as a partitioned table without rows has no file to infer it from
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
