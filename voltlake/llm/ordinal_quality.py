@@ -79,13 +79,13 @@ def train_ordinal(sample: pa.Table, steps: int = 150, rate: float = 0.05, decay:
     for _, _, part in slices(texts_of(sample.column("text").combine_chunks())):
         buckets, first = _features(part)
         pairs, counts = np.unique(owners(first)[:, None] * BUCKETS + buckets, return_counts=True)
-        text.append(pairs // BUCKETS + rows)
-        bucket.append(pairs % BUCKETS)
-        share.append(SCALE * counts / np.diff(first)[pairs // BUCKETS])
+        text.append((pairs // BUCKETS + rows).astype(np.int32))
+        bucket.append((pairs % BUCKETS).astype(np.int32))
+        share.append((SCALE * counts / np.diff(first)[pairs // BUCKETS]).astype(np.float32))
         rows += len(part)
     text, bucket, share = map(np.concatenate, (text, bucket, share))
     common = np.bincount(bucket, minlength=BUCKETS)[bucket] >= min_texts
-    text, bucket, share = text[common].astype(np.int32), bucket[common].astype(np.int32), share[common]
+    text, bucket, share = text[common], bucket[common], share[common]
 
     weight = 1 / np.bincount(y)[y] / len(grades)
     weights, first_cut, gaps = np.zeros(BUCKETS), np.zeros(1), np.zeros(len(grades) - 2)
