@@ -10,7 +10,7 @@ others suffice, so a tile holds few documents that do not link.
 
 Inside tiles, hashed bitmaps bound the overlap of two sets from above, and
 only pairs within the bound have their sorted shingle arrays intersected.
-Documents with equal sets count as one.  In a large tile one pivot is compared
+Documents with equal sets count as one.  In a large tile some pivots are compared
 with all others first, and more pivots follow only while the tile still holds
 separate groups.  Documents already joined need no comparison, so a group of
 copies costs about one comparison each and no link between groups is lost.
@@ -34,8 +34,7 @@ WORDS = 3
 PERCENT = 90
 BITMAP_WORDS = 8  # 64-bit words of the bitmap that a set carries through its tiles
 WIDE_WORDS = 64  # of the bitmap that candidate pairs are tested with before their shingles are read
-SMALL_TILE = 8  # tiles of at most so many documents are compared pair by pair
-MORE_PIVOTS = 8  # each round of a tile takes so many times the pivots of the round before
+PIVOTS = 64  # sets of a tile that are compared with all others first; each further round takes so many times more
 BROADCAST_IDS = 2_000_000  # candidate ids sent to every task; more are joined by a shuffle
 
 _PARITY = 64  # bit of a tile that tells neighbouring bands apart; the bits below hold a count
@@ -260,15 +259,23 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, "a long, b long")
 
 
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether a node has two smaller neighbours, or a smaller and a larger one."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("lower"), F.lit(0).alias("upper")) \
+        .union(edges.select("b", F.lit(0), F.lit(1)))
+    return not ends.groupBy("node").agg(F.sum("lower").alias("lower"), F.max("upper").alias("upper")) \
+        .where("lower > 0 and lower + upper > 1").isEmpty()
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the edges ``a, b``.
 
     Each step ties all larger neighbours of a node to its smallest one, then
-    all smaller ones, until nothing changes; the depth of a component halves.
+    all smaller ones, until every node hangs on a root alone; the depth of a
+    component halves.
     """
     edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
+    while _unsettled(edges):
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         edges = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -276,11 +283,7 @@ def connected(edges: DataFrame) -> DataFrame:
         near = edges.join(low, "a")
         edges = materialize(near.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                             .union(low.select("a", F.col("low").alias("b"))).distinct())
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
-                .union(edges.select("b", "b").distinct())
-        state = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
 def _still_open(tiles: DataFrame, groups: DataFrame) -> DataFrame:
@@ -311,15 +314,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select("tile", F.col("p.set_id").alias("p_set_id"), F.col("p.n").alias("p_n"), F.col("p.bitmap").alias("p_bitmap"))
     links = _linked(low.join(open_tiles, "tile").where("p_set_id <> set_id").where(_may_link(percent))
                     .groupBy(F.col("set_id").alias("b")).agg(F.min("p_set_id").alias("a")).select("a", "b"), sets, percent)
-    groups, reach = connected(links), 0
+    groups, reach = connected(links), PIVOTS
     links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     open_tiles = _still_open(open_tiles, groups)
     # A number from 0 to 1 for each set: tiles that share sets then also share pivots.
     draw = F.pmod(F.xxhash64("set_id"), F.lit(1 << 30)) / (1 << 30)
     while open_tiles.limit(1).count():
-        sizes = open_tiles.groupBy("tile").agg(F.count("*").alias("size"), F.min("set_id").alias("low"))
-        sized = open_tiles.join(sizes, "tile").withColumn(
-            "pivot", (F.col("size") <= SMALL_TILE) | (F.col("set_id") == F.col("low")) | (draw * F.col("size") < reach))
+        sizes = open_tiles.groupBy("tile").agg(F.count("*").alias("size"))
+        sized = open_tiles.join(sizes, "tile").withColumn("pivot", draw * F.col("size") < reach)
         pivots = sized.where("pivot").select("tile", *[F.col(c).alias(f"p_{c}") for c in ("set_id", "component", "n", "bitmap")])
         pairs = pivots.join(open_tiles, "tile").where("p_component <> component").where(_may_link(percent)) \
             .select(F.least("p_set_id", "set_id").alias("a"), F.greatest("p_set_id", "set_id").alias("b")).distinct()
@@ -328,7 +330,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         # A pivot has met its whole tile.  A tile goes on while the others in it form separate groups.
         open_tiles = _still_open(sized.where("not pivot").select(open_tiles.columns), groups)
-        reach = max(1, reach) * MORE_PIVOTS
+        reach *= PIVOTS
 
     filled = described.where("set_id is not null").select(key, "n_shingles", "set_id")
     filled = filled.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
