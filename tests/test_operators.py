@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import random
 import tempfile
@@ -107,6 +108,21 @@ def test_csv_lines_are_numbered_across_splits(spark):
     assert all(int(r.meter_id[4:]) == r.src_line for r in rows)
 
 
+def test_csv_files_match_columns_by_their_own_header(spark):
+    root = tempfile.mkdtemp(prefix="voltlake-csv-")
+    columns = ["premise_id", "premise_house_num", "premise_street", "premise_city", "premise_zip", "premise_region"]
+    row = ["0012", "5", 'Long "\nRoad', "Ely", "01234", "MA"]
+    for name, order in (("a", 1), ("b", -1)):
+        with open(os.path.join(root, f"utility2_service_points_{name}.csv"), "w", encoding="utf-8-sig") as fh:
+            csv.writer(fh).writerows([columns[::order], row[::order], row[::order]])
+    df = read_csv_drops(spark, root, "utility2", "service_points", multi_line=True)
+    assert sorted(tuple(r) for r in df.select(*columns, "src_line").collect()) == [(*row, 1), (*row, 1), (*row, 2), (*row, 2)]
+    with open(os.path.join(root, "utility2_service_points_c.csv"), "w") as fh:
+        csv.writer(fh).writerows([columns[1:], row[1:]])
+    with pytest.raises(MissingColumnError, match="points_c.csv.*premise_id"):
+        read_csv_drops(spark, root, "utility2", "service_points", multi_line=True)
+
+
 def test_missing_required_column_fails(spark):
     df = spark.createDataFrame([("x", "f", 1)], "meter_type string, src_file string, src_line long")
     with pytest.raises(MissingColumnError):

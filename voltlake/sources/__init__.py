@@ -6,6 +6,7 @@ from voltlake.sources.landing import (
     landing_file_counts,
     normalize_headers,
     read_csv_drops,
+    read_csv_root,
     read_feeds,
     read_landing_table,
     to_feed_schema,
@@ -21,6 +22,7 @@ __all__ = [
     "landing_file_counts",
     "normalize_headers",
     "read_csv_drops",
+    "read_csv_root",
     "read_feeds",
     "read_landing_table",
     "to_feed_schema",

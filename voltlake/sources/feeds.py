@@ -16,6 +16,7 @@ class FeedSpec:
     feed: str
     required: tuple[str, ...]
     optional: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()  # of all columns as sent, where it is not required before optional
 
     @property
     def table(self) -> str:
@@ -24,7 +25,7 @@ class FeedSpec:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return self.required + self.optional
+        return self.order or self.required + self.optional
 
 
 FEEDS: dict[tuple[str, str], FeedSpec] = {
@@ -73,12 +74,33 @@ FEEDS: dict[tuple[str, str], FeedSpec] = {
             "premise_region",
         ),
         optional=("premise_house_supp", "created_date"),
+        order=(
+            "premise_id",
+            "premise_house_num",
+            "premise_street",
+            "premise_house_supp",
+            "premise_city",
+            "premise_zip",
+            "premise_region",
+            "created_date",
+        ),
     ),
     ("utility2", "meters"): FeedSpec(
         "utility2",
         "meters",
         required=("meter_id", "meter_number", "premise_id"),
         optional=("meter_type", "meter_channel", "installed_at", "removed_at", "created", "updated"),
+        order=(
+            "meter_id",
+            "meter_number",
+            "meter_type",
+            "premise_id",
+            "meter_channel",
+            "installed_at",
+            "removed_at",
+            "created",
+            "updated",
+        ),
     ),
     ("utility2", "intervals"): FeedSpec(
         "utility2",

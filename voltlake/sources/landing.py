@@ -20,9 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltlake.session import materialize
 from voltlake.sources.feeds import FEED_NAMES, UTILITIES, FeedSpec, feed_spec
 
 
+MAX_CSV_COLUMNS = 64  # a CSV file with more fails
+
+
 class MissingColumnError(ValueError):
     """A feed lacks a column the pipeline requires."""
 
@@ -66,27 +70,24 @@ def read_feeds(spark: SparkSession, root: str) -> dict[tuple[str, str], DataFram
     return {(u, f): read_landing_table(spark, root, u, f) for u in UTILITIES for f in FEED_NAMES}
 
 
-def read_csv_drops(spark: SparkSession, path: str | list[str], utility: str, feed: str) -> DataFrame:
+def read_csv_drops(spark: SparkSession, path: str | list[str], utility: str, feed: str,
+                   multi_line: bool = False, files: str | None = None) -> DataFrame:
     """Read headed CSV drop files of one feed as text, stamped with file and line.
 
-    ``src_line`` is the data record number within its file, from 1, computed
-    without moving a file through one task: each split's rows are numbered in
-    scan order, a small per-split count table gives each split its offset in
-    the file, and a join adds that offset back.  All files of one feed must
-    share the header layout of the first file read.
+    Columns are matched by the header of each file, so files may order them
+    differently; a file without a required column fails the read.  ``src_line``
+    is the number of the record in its file, from 1.  With ``multi_line``,
+    quoted cells may hold line breaks, and one task reads a whole file; without
+    it files are split, and a small table of records per split tells where the
+    numbers of each split start.  ``files`` is a pattern of file names to read
+    from any depth below ``path``.
     """
     spec = feed_spec(utility, feed)
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    raw = normalize_headers(raw)
-    data_cols = [c for c in raw.columns]
+    cells = [f"_c{i}" for i in range(MAX_CSV_COLUMNS + 1)]
+    raw = spark.read.schema(", ".join(f"{c} string" for c in cells)).option("escape", '"') \
+        .option("multiLine", multi_line).csv(path, pathGlobFilter=files, recursiveFileLookup=files is not None)
     stamped = raw.select(
-        *data_cols,
+        F.array(*cells).alias("_cells"),
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_rid"),
@@ -96,10 +97,41 @@ def read_csv_drops(spark: SparkSession, path: str | list[str], utility: str, fee
     )
     before = Window.partitionBy("src_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    lined = stamped.join(splits, ["src_file", "_split"]).withColumn(
-        "src_line", F.col("_offset") + F.col("_rid") - F.col("_first") + F.lit(1)
-    )
-    return to_feed_schema(lined.select(*data_cols, "src_file", "src_line"), spec)
+    # the header is record 0
+    lined = materialize(stamped.join(splits, ["src_file", "_split"]).select(
+        "src_file", (F.col("_offset") + F.col("_rid") - F.col("_first")).alias("src_line"), "_cells"))
+    names = F.transform("_cells", lambda c: F.lower(F.trim(F.regexp_replace(F.coalesce(c, F.lit("")), "^\ufeff", ""))))
+    headers = lined.where("src_line = 0").select("src_file", names.alias("_names"))
+    _check_headers(headers, spec)
+    places = headers.select("src_file", *[F.array_position("_names", c).cast("int").alias(f"_at_{c}") for c in spec.columns])
+    return lined.where("src_line > 0").join(places, "src_file").select(
+        *[F.when(F.col(f"_at_{c}") > 0, F.get("_cells", F.col(f"_at_{c}") - 1)).alias(c) for c in spec.columns],
+        "src_file", "src_line")
+
+
+def _check_headers(headers: DataFrame, spec: FeedSpec) -> None:
+    """Fail with the name of a file that lacks a required column or has too many columns."""
+    lacking = F.array_except(F.array(*[F.lit(c) for c in spec.required]), "_names")
+    bad = headers.select("src_file", lacking.alias("lacking"), (F.get("_names", F.lit(MAX_CSV_COLUMNS)) != "").alias("wide")) \
+        .where("wide or size(lacking) > 0").orderBy("src_file").first()
+    if bad and bad.lacking:
+        raise MissingColumnError(f"{bad.src_file}: missing required column(s) {bad.lacking}")
+    if bad:
+        raise ValueError(f"{bad.src_file}: more than {MAX_CSV_COLUMNS} columns")
+
+
+def read_csv_root(spark: SparkSession, root: str) -> dict[tuple[str, str], DataFrame]:
+    """All six feeds from the CSV files anywhere below ``root``, keyed by (utility, feed).
+
+    A feed's files are named ``<utility>_<feed>*.csv``, and ``src_file`` is their path
+    below ``root``.  Addresses and meters may hold line breaks in quoted cells;
+    readings hold none, so that their large files can be split.
+    """
+    root = root.rstrip("/")
+    folder = root.split("://")[-1].removeprefix("file:") + "/"
+    below = F.substr("src_file", F.instr("src_file", folder) + len(folder))
+    return {(u, f): read_csv_drops(spark, root, u, f, f != "intervals", f"{u}_{f}*.csv").withColumn("src_file", below)
+            for u in UTILITIES for f in FEED_NAMES}
 
 
 def landing_file_counts(feeds: dict[tuple[str, str], DataFrame]) -> DataFrame:
