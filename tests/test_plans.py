@@ -1,11 +1,11 @@
-"""Physical plans stay JVM-side and filter early."""
+"""Physical plans stay JVM-side and filter early; published tables change together."""
 
 from __future__ import annotations
 
 import pytest
 from compare import data_dir
 
-from voltlake.plans import experience
+from voltlake.plans import experience, quality
 from voltlake.plans.incremental import drop_of
 from voltlake.plans.layers import Layers
 from voltlake.plans.product import usage_fact
@@ -34,3 +34,17 @@ def test_drop_filter_runs_at_the_scan(spark):
     plan = _plan(raw.where(drop_of() == "2025-02"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "regexp_extract(src_file" in scan
+
+
+def test_published_tables_change_together(spark, fresh_warehouse):
+    root = data_dir("sf0.001")
+    assert quality.published_table(spark, root, "usage_fact") is None
+    layers = Layers(spark, root)
+    quality.publish(layers)
+    fact = quality.published_table(spark, root, "usage_fact")
+    assert fact.count() == layers.first_intervals.count()
+    assert fact.where("street <> '***MASKED***'").count() == 0
+    layers.first_intervals = layers.first_intervals.limit(0)
+    quality.publish(layers)
+    assert quality.published_table(spark, root, "usage_fact").count() == 0
+    assert quality.published_table(spark, root, "usage_summary_daily").count() == 0

@@ -9,6 +9,8 @@ for an empty table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ from voltlake.operators.joins import key_exists
 from voltlake.operators.quantiles import ValueHistogram, approx_quantile_columns
 from voltlake.operators.rollup import usage_rollup
 from voltlake.plans.layers import PUBLISHED, Layers
-from voltlake.plans.storage import overwrite
+from voltlake.plans.storage import overwrite, read_if_exists
 from voltlake.schemas import UTILITY1, UTILITY2
-from voltlake.session import warehouse
+from voltlake.session import materialize, warehouse
 from voltlake.sources.feeds import FEED_NAMES, UTILITIES
 
 DUPLICATE_KEY = ("meter_id", "timestamp", "channel")
@@ -580,7 +582,7 @@ def dq_linkage_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_issues(spark: SparkSession, root: str) -> DataFrame:
-    return issues(Layers(spark, root))
+    return issues(_built_once(Layers(spark, root)))
 
 
 def dq_key_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -626,20 +628,50 @@ def orphan_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return stored.where(F.col("disposition") == "quarantine").select(*PUBLISHED["intervals"], "reason")
 
 
-def promotion_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the masked fact and daily summary only when no blocking rule fires.
+def _built_once(layers: Layers) -> Layers:
+    """Point ``layers`` at conformed tables stored for this job alone, so that its checks share one build."""
+    base = warehouse(layers.spark, layers.root, "_jobs", uuid.uuid4().hex)
+    layers.service_points = overwrite(layers.service_points, f"{base}/service_points")
+    layers.meters = overwrite(layers.meters, f"{base}/meters")
+    layers.first_intervals = overwrite(layers.first_intervals, f"{base}/intervals")
+    return layers
+
 
-    Otherwise nothing is written and earlier published tables stay as they are.
+def publish(layers: Layers) -> None:
+    """Publish the masked fact and the daily summary together.
+
+    Both are written as a new version first; one appended log row then makes
+    them current, so readers never see one table without the other.
     """
     from voltlake.plans.product import usage_fact
 
-    layers = Layers(spark, root)
+    base, version = warehouse(layers.spark, layers.root, "published"), uuid.uuid4().hex
+    overwrite(usage_fact(layers, "external").drop("src_file", "src_line"), f"{base}/{version}/usage_fact")
+    overwrite(usage_rollup(layers.first_intervals, "D"), f"{base}/{version}/usage_summary_daily")
+    layers.spark.range(1).select(F.current_timestamp().alias("published_at"), F.lit(version).alias("version")) \
+        .write.mode("append").parquet(f"{base}/versions")
+
+
+def published_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The current ``usage_fact`` or ``usage_summary_daily``; None before anything was published."""
+    base = warehouse(spark, root, "published")
+    versions = read_if_exists(spark, f"{base}/versions", "published_at timestamp, version string")
+    if versions is None:
+        return None
+    newest = versions.orderBy(F.desc("published_at"), "version").first()
+    return spark.read.parquet(f"{base}/{newest.version}/{name}")
+
+
+def promotion_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the masked fact and daily summary only when no blocking rule fires.
+
+    Otherwise nothing is published and earlier published tables stay as they are.
+    """
+    layers = _built_once(Layers(spark, root))
     n_issues = issues(layers).count()
     promoted = n_issues == 0
     if promoted:
-        base = warehouse(spark, root, "published")
-        overwrite(usage_fact(layers, "external").drop("src_file", "src_line"), f"{base}/usage_fact")
-        overwrite(usage_rollup(layers.first_intervals, "D"), f"{base}/usage_summary_daily")
+        publish(layers)
     return spark.createDataFrame([(n_issues, promoted)], "issues bigint, promoted boolean")
 
 
@@ -647,15 +679,11 @@ def dq_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The full data-quality report as one long table.
 
     Columns: section, metric, scope, value (double), status.  The conformed
-    tables and the daily summary are built and stored once, then every
-    check reads the stored copies.
+    tables and the daily summary are built once, as copies of this report's
+    own, and every check reads those; stored production tables stay as they are.
     """
-    from voltlake.plans.standardized import build_standardized
-
-    layers = build_standardized(Layers(spark, root))
-    summary = overwrite(
-        usage_rollup(layers.first_intervals, "D"), warehouse(spark, root, "experience", "usage_summary_daily")
-    )
+    layers = _built_once(Layers(spark, root))
+    summary = materialize(usage_rollup(layers.first_intervals, "D"))
     parts: list[DataFrame] = []
 
     def add(section: str, df: DataFrame, metrics: list[str], scope: Column | None = None, status: Column | None = None):
