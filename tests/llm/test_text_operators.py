@@ -118,6 +118,21 @@ def test_passages_are_found_despite_edits_and_clean_texts_are_not(spark):
     assert decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), decontaminate.index_passages([])).count() == 0
 
 
+def test_every_quoted_part_of_an_item_is_found_where_it_lies():
+    rng = random.Random(7)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(n))
+    item, solid = text(60), "".join(rng.choices("abcdefghijklmnop", k=300))  # the second has no spaces
+    passages = decontaminate.index_passages([(1, item), (2, solid)])
+    quotes = [(1, " ".join(item.split()[k:k + 13])) for k in range(48)] + [(2, solid[k:k + 80]) for k in range(220)]
+    before = text(20) + " "
+    got = decontaminate.find_passages(passages, _texts([before + quote + " " + text(20) for _, quote in quotes])).tolist()
+    assert [row[:2] for row in got] == [[k, owner] for k, (owner, _) in enumerate(quotes)]
+    assert all(abs(row[2] - len(before)) <= 8 and abs(row[3] - len(before + quotes[row[0]][1])) <= 8 for row in got)
+    twice = before + item + " " + before + item
+    assert decontaminate.find_passages(passages, _texts([twice])).tolist() == [
+        [0, 1, len(before), len(before + item), 0], [0, 1, len(twice) - len(item), len(twice), 0]]
+
+
 # -- classifiers ----------------------------------------------------------------------
 
 

@@ -1,15 +1,17 @@
-"""Benchmark decontamination: find benchmark passages in documents, edits included.
+"""Benchmark decontamination: find copied parts of benchmark items in documents, edits included.
 
-Benchmark items are cut into overlapping passages.  By the q-gram lemma, a
-region within ``k`` edits of a passage of ``m`` characters shares at least
+A passage of about 13 words starts at every word of a benchmark item, so any
+quote of that length holds a whole passage.  By the q-gram lemma, a region
+within ``k`` edits of a passage of ``m`` characters shares at least
 ``m - q + 1 - k * q`` of its q-grams, on diagonals at most ``k`` apart.  Shared
-q-grams are therefore counted in overlapping bands of diagonals; only bands
+q-grams are therefore counted in overlapping bands of diagonals; only passages
 that reach the bound are verified, by an alignment kept to those diagonals.
 Case, and the kind and amount of white space, do not count.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,24 +23,32 @@ from pyspark.sql import functions as F
 from voltlake.llm.arrays import LOWER, WHITE, Texts, schema_with, slices, texts_of
 
 Q = 8  # bytes of a q-gram, which are read as one 64-bit number
-PASSAGE = 120  # bytes of a passage; shorter items are one passage
-STRIDE = 60
-SHORTEST = 40  # items below this many bytes are matched as a whole, without edits
+WORDS = 13  # words of a passage; shorter items are one passage
+PASSAGE = 72  # most bytes of a passage, for long words and scripts without spaces
+SHORTEST = 40  # least bytes of a passage; shorter items are matched as a whole, without edits
+PIECE = 8  # inside a long word, a passage starts every so many bytes
 EDIT_SHARE = 0.08  # edits allowed for each byte of a passage
 FILTER_BITS = 20
 SEARCH_BYTES = 1 << 20  # text searched at a time; candidates of one slice are aligned together
 
 
 class Passages(NamedTuple):
-    """Passages and the index of their q-grams: ``grams[i]`` occurs at ``first[i]`` up to ``first[i + 1]``."""
+    """Items, their passages, and the index of the items' q-grams.
+
+    The passages of item ``i`` are ``own[i]`` up to ``own[i + 1]``;
+    ``grams[i]`` occurs at ``first[i]`` up to ``first[i + 1]``.
+    """
 
     items: np.ndarray
     texts: list[bytes]
+    own: np.ndarray
+    begin: np.ndarray  # of each passage in its item
+    size: np.ndarray
     edits: np.ndarray  # allowed for each passage
     needed: np.ndarray  # shared q-grams that a region must reach
     grams: np.ndarray
     first: np.ndarray
-    passage: np.ndarray
+    item: np.ndarray
     place: np.ndarray
     filter: np.ndarray  # by hash: whether any q-gram has it
 
@@ -63,18 +73,34 @@ def _bucket(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
 
 
+def _cuts(data: bytes) -> list[tuple[int, int]]:
+    """Start and end of every passage of an item."""
+    words = [m.span() for m in re.finditer(rb"[^ ]+", data)]
+    cuts = set()
+    for k, (start, end) in enumerate(words):
+        last = words[k + WORDS - 1][1] if k + WORDS <= len(words) else len(data) + 1
+        for at in range(start, end, PIECE):
+            stop = min(max(last, at + SHORTEST), at + PASSAGE)
+            if stop <= len(data):
+                cuts.add((at, stop))
+    # The end of the item belongs to a passage too.
+    if not any(stop == len(data) for _, stop in cuts):
+        cuts.add((max(0, len(data) - PASSAGE), len(data)))
+    return sorted(cuts)
+
+
 def index_passages(items: list[tuple[int, str]]) -> Passages:
     """Cut benchmark items ``(id, text)`` into passages; items below ``Q`` bytes are left out."""
+    squeezed, _ = _squeezed(texts_of(pa.array([text for _, text in items], pa.string())))
     owner, texts = [], []
-    for item, text in items:
-        data = " ".join((text or "").split()).encode()
-        data = LOWER[np.frombuffer(data, np.uint8)].tobytes()
-        last = max(0, len(data) - PASSAGE)
-        for at in sorted({*range(0, last + 1, STRIDE), last}):
-            if len(data) >= Q:
-                owner.append(item)
-                texts.append(data[at : at + PASSAGE])
-    size = np.array([len(t) for t in texts], np.int64)
+    for k, (item, _) in enumerate(items):
+        data = squeezed.data[squeezed.offsets[k] : squeezed.offsets[k + 1]].tobytes().strip(b" ")
+        if len(data) >= Q:
+            owner.append(item)
+            texts.append(data)
+    cuts = [_cuts(t) for t in texts]
+    begin, end = np.array([c for own in cuts for c in own], np.int64).reshape(-1, 2).T
+    size = end - begin
     edits = np.where(size < SHORTEST, 0, size * EDIT_SHARE).astype(np.int64)
     grams = [_grams(np.frombuffer(t, np.uint8)) for t in texts]
     flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
@@ -82,96 +108,124 @@ def index_passages(items: list[tuple[int, str]]) -> Passages:
     distinct, first = np.unique(flat[order], return_index=True)
     seen = np.zeros(1 << FILTER_BITS, bool)
     seen[_bucket(flat)] = True
-    return Passages(np.array(owner, np.int64), texts, edits, size - Q + 1 - edits * Q,
-                    distinct, np.append(first, len(flat)),
+    return Passages(np.array(owner, np.int64), texts, np.cumsum([0, *map(len, cuts)]), begin, size, edits,
+                    size - Q + 1 - edits * Q, distinct, np.append(first, len(flat)),
                     np.repeat(np.arange(len(texts)), [len(g) for g in grams])[order],
                     np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, int)])[order], seen)
 
 
+def _ranges(low: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low``, ``count`` of them, one after the other."""
+    return np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def _candidates(passages: Passages, texts: Texts) -> np.ndarray:
-    """Rows ``(text, passage, diagonal)`` of the bands that share enough q-grams."""
+    """Rows ``(text, item, passage, first)`` of passages that share enough q-grams with a band from ``first`` on."""
     grams = _grams(texts.data)
     at = np.flatnonzero(passages.filter[_bucket(grams)])
     gram = np.minimum(np.searchsorted(passages.grams, grams[at]), len(passages.grams) - 1)
     found = passages.grams[gram] == grams[at]
     at, gram = at[found], gram[found]
-    low, count = passages.first[gram], passages.first[gram + 1] - passages.first[gram]
-    hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-    at = np.repeat(at, count)
     text = np.searchsorted(texts.offsets, at, side="right") - 1
     inside = at + Q <= texts.offsets[text + 1]
-    at, text, hit = at[inside], text[inside], hit[inside]
-    passage = passages.passage[hit]
-    diagonal = at - passages.place[hit] + PASSAGE  # in the whole slice; never negative
-    # Few passages share enough q-grams with a text at all; only those are counted by band.
-    pair = text * len(passages.texts) + passage
-    enough = np.bincount(pair, minlength=len(texts) * len(passages.texts)) >= np.tile(np.maximum(passages.needed, 1), len(texts))
-    pair, diagonal = pair[enough[pair]], diagonal[enough[pair]]
+    at, gram, text = at[inside], gram[inside], text[inside]
+    low, count = passages.first[gram], passages.first[gram + 1] - passages.first[gram]
+    hit, at, text = _ranges(low, count), np.repeat(at, count), np.repeat(text, count)
+    item, place = passages.item[hit], passages.place[hit]
+    least = np.maximum(np.minimum.reduceat(passages.needed, passages.own[:-1]), 1)
+    # Few items share enough q-grams with a text at all; only those are counted by band.
+    _, pair, count = np.unique(text * len(passages.texts) + item, return_inverse=True, return_counts=True)
+    enough = count[pair] >= least[item]
+    at, text, item, place = at[enough], text[enough], item[enough], place[enough]
     # A band is twice as wide as the diagonals of one region can be apart, and bands overlap by half.
-    half = passages.edits[pair % len(passages.texts)] + 1
-    span = len(texts.data) + PASSAGE + 2
-    key = pair * span + diagonal // half
-    keys, counts = np.unique(np.concatenate([key, key + 1]), return_counts=True)
-    keys = keys[counts >= np.maximum(passages.needed[keys // span % len(passages.texts)], 1)]
-    pair, band = keys // span, keys % span
-    passage = pair % len(passages.texts)
-    return np.stack([pair // len(passages.texts), passage, (band - 1) * (passages.edits[passage] + 1) - PASSAGE], 1)
-
-
-def _aligned(passages: Passages, texts: Texts, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest edits between each candidate's passage and any region on its diagonals, and the region's end."""
-    edits, size = passages.edits[found[:, 1]], np.array([len(passages.texts[p]) for p in found[:, 1]])
-    width = int(2 * (edits.max(initial=0) + 1)) + 2 * int(edits.max(initial=0)) + 1
-    first = found[:, 2] - edits  # the alignment may leave the shared diagonals by the edits on either side
+    longest = max(map(len, passages.texts))
+    half = int(passages.edits.max()) + 1
+    span = (len(texts.data) + longest) // half + 3
+    key = (text * len(passages.texts) + item) * span + (at - place + longest) // half
+    keys, band, count = np.unique(np.concatenate([key, key + 1]), return_inverse=True, return_counts=True)
+    enough = count >= least[keys // span % len(passages.texts)]
+    keys, rank = keys[enough], np.cumsum(enough) - 1
+    spots = np.sort((rank[band] * longest + np.tile(place, 2))[enough[band]])
+    # The q-grams of each passage are neighbours among the sorted places of a band.
+    item = keys // span % len(passages.texts)
+    count = passages.own[item + 1] - passages.own[item]
+    passage, row = _ranges(passages.own[item], count), np.repeat(np.arange(len(keys)), count)
+    start = row * longest + passages.begin[passage]
+    shared = np.searchsorted(spots, start + passages.size[passage] - Q + 1) - np.searchsorted(spots, start)
+    good = shared >= np.maximum(passages.needed[passage], 1)
+    passage, row = passage[good], row[good]
+    first = (keys[row] % span - 1) * half - longest + passages.begin[passage]
+    return np.stack([keys[row] // span // len(passages.texts), item[row], passage, first], 1)
+
+
+def _aligned(passages: Passages, texts: Texts, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fewest edits between each candidate's passage and any region on its diagonals, and that region's start and end."""
+    edits, size = passages.edits[found[:, 2]], passages.size[found[:, 2]]
+    most = int(passages.edits.max())
+    width = 2 * (most + 1) + 2 * most + 1
+    first = found[:, 3] - edits  # the alignment may leave the shared diagonals by the edits on either side
     begin, end = texts.offsets[found[:, 0]], texts.offsets[found[:, 0] + 1]
     longest = int(size.max(initial=0))
     pattern = np.zeros((len(found), longest), np.uint8)
-    for row, p in enumerate(found[:, 1]):
-        pattern[row, : size[row]] = np.frombuffer(passages.texts[p], np.uint8)
-    far = np.int32(1 << 20)
-    lane = np.arange(width)
-    # cost[r, d]: edits of the passage's first i bytes against a region that ends before byte first + d + i
+    for row, (item, at, length) in enumerate(zip(found[:, 1], passages.begin[found[:, 2]], size)):
+        pattern[row, :length] = np.frombuffer(passages.texts[item], np.uint8, length, at)
+    far = np.int32(1 << 24)
+    lane = np.arange(width, dtype=np.int32)
+    # cost[r, d]: edits of the passage's first i bytes against a region that ends before byte first + d + i,
+    # times the width, plus the lane the region starts in, counted from the last: of equal regions the shortest wins
     inside = (first[:, None] + lane >= begin[:, None]) & (first[:, None] + lane <= end[:, None])
-    cost = np.where(inside, 0, far).astype(np.int32)
-    best, stop = np.full(len(found), far), np.zeros(len(found), np.int64)
+    cost = np.where(inside, width - 1 - lane, far).astype(np.int32)
+    best, start, stop = np.full(len(found), far), np.zeros(len(found), np.int64), np.zeros(len(found), np.int64)
     for i in range(longest):
         place = first[:, None] + lane + i
         inside = (place >= begin[:, None]) & (place < end[:, None])
-        same = texts.data[place.clip(0, len(texts.data) - 1)] == pattern[:, i, None]
-        nxt = np.where(inside, cost + ~same, far)
-        nxt[:, :-1] = np.minimum(nxt[:, :-1], cost[:, 1:] + 1)  # a passage byte missing from the text
-        nxt = np.minimum.accumulate(nxt - lane, axis=1) + lane  # bytes added in the text
+        other = texts.data[place.clip(0, len(texts.data) - 1)] != pattern[:, i, None]
+        nxt = np.where(inside, cost + other * np.int32(width), far)
+        nxt[:, :-1] = np.minimum(nxt[:, :-1], cost[:, 1:] + width)  # a passage byte missing from the text
+        nxt = np.minimum.accumulate(nxt - lane * width, axis=1) + lane * width  # bytes added in the text
         cost = np.where((place + 1 >= begin[:, None]) & (place + 1 <= end[:, None]), nxt, far).astype(np.int32)
         done = np.flatnonzero(size == i + 1)
-        best[done] = cost[done].min(1)
+        least = cost[done].min(1)
+        best[done] = least // width
+        start[done] = first[done] + width - 1 - least % width
         stop[done] = first[done] + cost[done].argmin(1) + i + 1
-    return best, stop
+    return best, start, stop
 
 
 def find_passages(passages: Passages, texts: Texts) -> np.ndarray:
-    """Rows ``(text, item, start, end, edits)``: the best match of each text and item, in bytes of the text."""
+    """Rows ``(text, item, start, end, edits)`` of every region that matches an item, in bytes of the text.
+
+    Matches of one item that overlap or touch are one region, with the edits of the best of them.
+    """
     squeezed, at = _squeezed(texts)
     found = _candidates(passages, squeezed)
     rows = []
     for k in range(0, len(found), 4096):
         part = found[k : k + 4096]
-        edits, stop = _aligned(passages, squeezed, part)
-        good = np.flatnonzero(edits <= passages.edits[part[:, 1]])
-        for text, passage, cost, end in zip(part[good, 0], part[good, 1], edits[good], stop[good]):
-            begin = max(int(squeezed.offsets[text]), int(end) - len(passages.texts[passage]))
-            rows.append((text, passages.items[passage], at[begin] - texts.offsets[text],
-                         at[end - 1] + 1 - texts.offsets[text], cost))
-    best: dict = {}
-    for row in sorted(rows, key=lambda r: (r[4], r[2])):
-        best.setdefault(row[:2], row)
-    return np.array(sorted(best.values()), np.int64).reshape(-1, 5)
+        edits, start, stop = _aligned(passages, squeezed, part)
+        good = edits <= passages.edits[part[:, 2]]
+        rows.append(np.stack([part[:, 0], part[:, 1], start, stop, edits], 1)[good])
+    regions: list[list[int]] = []
+    for row in sorted(np.concatenate(rows).tolist() if rows else []):
+        if regions and regions[-1][:2] == row[:2] and row[2] <= regions[-1][3]:
+            regions[-1][3:] = max(regions[-1][3], row[3]), min(regions[-1][4], row[4])
+        else:
+            regions.append(row)
+    out = np.array(regions, np.int64).reshape(-1, 5)
+    data = np.append(squeezed.data, np.uint8(32))
+    for _ in range(3):  # a region never splits a UTF-8 character
+        out[:, 2] -= data[out[:, 2]] & 0xC0 == 0x80
+        out[:, 3] += data[out[:, 3]] & 0xC0 == 0x80
+    begin = texts.offsets[out[:, 0]]
+    return np.stack([out[:, 0], passages.items[out[:, 1]], at[out[:, 2]] - begin, at[out[:, 3] - 1] + 1 - begin, out[:, 4]], 1)
 
 
 def find_leaks(docs: DataFrame, passages: Passages, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every benchmark passage found in a document, one row per document and item.
+    """Every region of a document that copies a benchmark item or a part of it, one row per region.
 
-    Columns: ``key``, ``item_id``, ``start_byte`` and ``end_byte`` of the best
-    match in the text's UTF-8 form, and ``edits``.  Whole texts are searched.
+    Columns: ``key``, ``item_id``, ``start_byte`` and ``end_byte`` of the region
+    in the text's UTF-8 form, and the ``edits`` of its best passage.  Whole
+    texts are searched.
     Null and empty texts, and an empty benchmark, give no rows.
     """
 
