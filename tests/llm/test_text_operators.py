@@ -188,7 +188,8 @@ def test_text_statistics_match_a_plain_count(spark):
         seen = Counter(tuple(own[i:i + 8]) for i in range(len(own) - 7))
         inside = {k for i in range(len(own) - 7) if seen[tuple(own[i:i + 8])] > 1 for k in range(i, i + 8)}
         lines = [line for line in (text or "").split("\n") if line.strip(" \t\n\x0b\x0c\r")]
-        return (len(own), sum(map(len, own)), sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(inside))
+        return (len(own), sum(map(len, own)), sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)),
+                sum(a == b for a, b in zip(own, own[1:])), len(inside))
 
     got = quality_rules.text_statistics(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
     assert {tuple(r) for r in got} == {(i, *want(t)) for i, t in enumerate(texts)}
@@ -202,6 +203,16 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert all(got[k].kept for k in range(120))
 
 
+def test_lists_between_signs_and_doubled_words_are_rejected(spark):
+    rng = random.Random(8)
+    plain = lambda n: [f"w{rng.randrange(10 ** rng.randrange(1, 7))}" for _ in range(n)]
+    rows = [(k, " ".join(plain(60 + k % 40)), "en", "s") for k in range(200)]
+    rows += [(1000, " | ".join(plain(40)), "en", "s"), (1001, " ".join(w for w in plain(14) for _ in range(6)), "en", "s")]
+    got = {r.doc_id: r for r in quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()}
+    assert not any(got[k].kept or got[k].base_failed for k in (1000, 1001))
+    assert all(got[k].kept for k in range(200))
+
+
 # -- pages and chats ------------------------------------------------------------------
 
 

@@ -54,7 +54,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     docs = read(spark, root, "documents").select("doc_id", "text", "lang", "source")
     return quality_rules.judge_documents(docs).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_doubled_words", "n_repeat_words",
+        "base_failed", "kept", "distance")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

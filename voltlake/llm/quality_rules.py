@@ -6,7 +6,8 @@ minimum-covariance-determinant estimate gives the centre and covariance of the
 typical documents: from a robust start, the rows nearest to the estimate are
 kept and the estimate is taken again from them, which never raises the
 determinant.  A document far from its group's centre, by Mahalanobis distance,
-is rejected.
+is rejected.  How far is too far follows from the upper quartile of the group's
+own distances, which no quarter of outliers can move.
 """
 
 from __future__ import annotations
@@ -22,13 +23,14 @@ REPEATED_PERCENT = 30
 COVERAGE = 0.75  # share of each group that its estimate is taken from
 STEPS = 3
 SMALLEST_GROUP = 50  # smaller groups are judged together with the others of their language
-TYPICAL = 4.351  # median of the squared distance of five normal statistics
-CUTOFF = 45.0  # largest squared distance of a kept document
+TYPICAL = 5.348  # median of the squared distance of six normal statistics
+TAIL = 12.0  # largest squared distance of a kept document, in upper quartiles of its group
+NEAR = 33.11  # squared distance that one in 100,000 normal documents exceeds; never too far
 BROADCAST_GROUPS = 100_000  # group estimates sent to every task; more are joined by a shuffle
 
 #: Least standard deviation of each transformed statistic, so that a group
 #: whose documents all agree does not reject the first that differs a little.
-SPREADS = {"log_words": 0.5, "word_length": 0.5, "symbols": 0.1, "dup_lines": 0.1, "repeats": 0.1}
+SPREADS = {"log_words": 0.5, "word_length": 0.5, "symbols": 0.1, "dup_lines": 0.1, "repeats": 0.1, "doubled": 0.1}
 
 _WHITE = " \t\n\x0b\f\r"
 _NAMES = list(SPREADS)
@@ -39,11 +41,12 @@ def _lacks(text: Column, characters: str) -> Column:
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Replace ``text`` by ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
+    """Replace ``text`` by ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_doubled_words`` and ``n_repeat_words``.
 
-    Words are runs of anything but white space.  ``n_repeat_words`` counts the
-    words inside eight-word windows that occur twice or more in the text.  A
-    null text counts as empty; all its statistics are 0.
+    Words are runs of anything but white space.  ``n_doubled_words`` counts the
+    words equal to the word before, ``n_repeat_words`` those inside eight-word
+    windows that occur twice or more in the text.  A null text counts as empty;
+    all its statistics are 0.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rows = docs.withColumn("_body", body).drop(text) \
@@ -53,6 +56,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("word_chars", F.char_length(_lacks(F.col("_body"), _WHITE)).cast("long")) \
         .withColumn("n_symbols", (F.char_length("_body") - F.char_length(_lacks(F.col("_body"), "#*$%&|<>"))).cast("long")) \
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")) \
+        .withColumn("n_doubled_words", F.size(F.filter("_words", lambda w, i: w == F.get("_words", i - 1))).cast("long")) \
         .withColumn("_windows", F.when(F.size("_words") > WINDOW, F.transform(
             F.sequence(F.lit(1), F.size("_words") - (WINDOW - 1)),
             lambda i: F.xxhash64(F.slice("_words", i, WINDOW))))).drop("_body", "_words", "_lines")
@@ -76,6 +80,7 @@ def _transformed() -> dict[str, Column]:
         "symbols": F.sqrt(F.col("n_symbols") / words),
         "dup_lines": F.sqrt(F.col("n_dup_lines") / words),
         "repeats": F.sqrt(F.col("n_repeat_words") / words),
+        "doubled": F.sqrt(F.col("n_doubled_words") / words),
     }
 
 
@@ -153,11 +158,12 @@ def judge_documents(docs: DataFrame, text: str = "text", language: str = "lang",
         cut = materialize(near.groupBy("_language", "_source").agg(_quantile("_distance", COVERAGE).alias("_cut")))
         estimate = materialize(_estimate(_with_groups(near, cut).where("_distance <= _cut")))
     judged = _distance(_with_groups(good, estimate))
-    middle = materialize(judged.groupBy("_language", "_source").agg(_quantile("_distance", 0.5).alias("_middle")))
+    middle = materialize(judged.groupBy("_language", "_source").agg(_quantile("_distance", [0.5, 0.75]).alias("_q"))
+                         .select("_language", "_source", F.col("_q")[0].alias("_middle"), F.col("_q")[1].alias("_upper")))
     # Estimates from the nearest rows are too narrow; the median distance sets the scale right.
-    judged = _with_groups(judged, middle) \
-        .withColumn("distance", F.col("_distance") * F.least(F.lit(1.0), TYPICAL / F.greatest("_middle", F.lit(1e-9))))
-    failed = rows.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
-    keep = [c for c in rows.columns if c not in ("_language", "_source", *_NAMES)] + ["distance"]
-    return judged.select(keep).union(failed.select(keep)) \
-        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF))
+    scale = F.least(F.lit(1.0), TYPICAL / F.greatest("_middle", F.lit(1e-9)))
+    judged = _with_groups(judged, middle).withColumn("distance", F.col("_distance") * scale) \
+        .withColumn("kept", F.col("distance") <= F.greatest(F.lit(NEAR), TAIL * scale * F.col("_upper")))
+    failed = rows.where("base_failed").withColumn("distance", F.lit(None).cast("double")).withColumn("kept", F.lit(False))
+    keep = [c for c in rows.columns if c not in ("_language", "_source", *_NAMES)] + ["distance", "kept"]
+    return judged.select(keep).union(failed.select(keep))
