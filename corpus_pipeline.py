@@ -4,7 +4,8 @@
 
 Toxic and poor documents go, one document of each group of near duplicates
 stays, documents with benchmark passages go, and the rest is encoded.  Each
-stage reads the Parquet that the stage before it wrote.
+stage reads the Parquet that the stage before it wrote.  Ids may repeat or be
+null: rows are told apart by their place in the stored files.
 """
 
 from __future__ import annotations
@@ -25,8 +26,14 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "text")
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ngram_join.few(ids.distinct()), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, unique and the same at every read: the id, then the row's place in the stored files."""
+    return docs.withColumn("_row", F.struct("doc_id", "_metadata.file_path", "_metadata.row_index"))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Drop the ``rows`` from keyed documents, and the key from the others."""
+    return docs.join(ngram_join.few(rows.distinct()), "_row", "left_anti").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,15 +50,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar documents."""
-    groups = ngram_join.similar_documents(docs, size=5, percent=80)
-    return _without(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    """Keep one document, with the smallest id, of each group of similar documents."""
+    docs = _keyed(docs)
+    groups = ngram_join.similar_documents(docs, key="_row", size=5, percent=80)
+    return _without(docs, groups.where("not (_row <=> component_id)").select("_row"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without benchmark passages."""
     passages = decontaminate.load_passages(jobs.read(spark, sf_dir, "benchmark"))
-    return _without(docs, decontaminate.find_leaks(docs, passages).select("doc_id"))
+    docs = _keyed(docs)
+    return _without(docs, decontaminate.find_leaks(docs, passages, key="_row").select("_row"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
