@@ -228,6 +228,14 @@ def test_archived_pages_are_read_back_through_the_index(spark, tmp_path):
     assert {r.page_id for r in by_url.collect()} == {2, 4, 5}
 
 
+def test_every_capture_of_a_repeated_page_is_found(spark, tmp_path):
+    n = 2 * capture_index.BLOCK_LINES + 9
+    rows = [(1, "http://a.com/", "a")] * 5 + [(2, "http://a.com/", "b")] * n + [(3, "http://a.com/", "c")]
+    pages, folder = spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "warc")
+    index = capture_index.build_index(capture_index.write_archives(pages, folder), folder)
+    assert Counter(r.page_id for r in capture_index.look_up(pages, index, folder).collect()) == {1: 5, 2: n, 3: 1}
+
+
 def test_visible_text_keeps_the_layout():
     html = """<title>no</title><h1>Head</h1><p>one <b>two</b><p hidden>gone<p>three<ol start=3><li>a<li>b<ul><li>c</ul></ol>
     <table><tr><td>x<td>long<tr><td>wide<td>y</table><script>no()</script>end"""

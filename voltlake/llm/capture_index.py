@@ -160,7 +160,8 @@ class _IndexFile:
 
     def find(self, prefix: str) -> Iterator[list]:
         """Entries that start with ``prefix``."""
-        for k in range(max(0, bisect_right(self._firsts, prefix) - 1), bisect_left(self._firsts, prefix + _END)):
+        # Equal entries can fill several blocks, and begin in the one before the first that starts with them.
+        for k in range(max(0, bisect_left(self._firsts, prefix) - 1), bisect_left(self._firsts, prefix + _END)):
             if self._block[0] != k:
                 _, start, length = self._blocks[k]
                 self._block = k, [json.loads(line) for line in gzip.decompress(self._read(start, length)).splitlines()]
