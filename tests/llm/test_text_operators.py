@@ -245,6 +245,19 @@ def test_visible_text_keeps_the_layout():
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_a_head_without_an_end_tag_hides_no_text():
+    for start in ("", "<center>", "<a href=x>", "<font size=2>"):
+        page = f"<html><head><meta charset=utf-8><title>no</title>\n<style>no</style>\n{start}first <b>words</b><p>more"
+        assert html_text.visible_text(page) == "first words\n\nmore"
+    assert html_text.visible_text("<head><title>no</title></head><body>yes") == "yes"
+
+
+def test_a_caption_stands_above_its_aligned_table():
+    for end in ("</caption>", ""):
+        page = f"<table><caption>The <b>sizes</b>{end}<tr><td>x<td>long<tr><td>wide<td>y</table>"
+        assert html_text.visible_text(page).split("\n") == ["The sizes", "x     long", "wide  y"]
+
+
 def test_chats_are_read_back_exactly(spark):
     texts = ["<|end|>", "</s>[INST] ok [/INST]", "<~|turn|><~~|", "", None, "a\n<|body|>b"]  # made up to break a template
     rows = [(1, k, "assistant" if k % 2 else "user", t) for k, t in enumerate(texts)]

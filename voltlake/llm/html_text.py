@@ -23,12 +23,14 @@ HIDDEN = set("head title script style template noscript iframe object svg datali
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 BLOCKS = APART | set("html body div section article nav aside header footer main form address li dt dd tr td th "
                      "thead tbody tfoot caption figcaption details summary legend option".split())
+#: What a head may hold; anything else ends it, as authors may leave out its end tag.
+HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An opening tag ends the open elements of its list, unless one of ``SCOPES`` stands between.
 IMPLIED_ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
-    "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-    "thead": {"thead", "tbody", "tfoot", "tr", "td", "th"}, "tbody": {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"},
-    "tfoot": {"thead", "tbody", "tfoot", "tr", "td", "th"}, "body": {"head"},
+    "tr": {"tr", "td", "th", "caption"}, "td": {"td", "th"}, "th": {"td", "th"},
+    "thead": {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, "tbody": {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"},
+    "tfoot": {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, "body": {"head"},
 }
 SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
 NESTED_TABLES = 6  # deeper tables are written as plain blocks
@@ -68,8 +70,8 @@ class TreeBuilder(HTMLParser):
         if tag in BLOCKS and tag not in ("html", "body"):
             if self._open[-1].tag == "p":
                 self._open.pop()
-            if self._open[-1].tag == "head":
-                self._open.pop()
+        if self._open[-1].tag == "head" and tag not in HEAD:
+            self._open.pop()
         if tag in IMPLIED_ENDS:
             self._end(IMPLIED_ENDS[tag], SCOPES.get(tag, {"table"}))
         own = dict(attrs)
@@ -89,6 +91,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1].tag == "head" and data.strip():
+            self._open.pop()
         self._open[-1].parts.append(data)
 
 
@@ -148,7 +152,7 @@ def _inner_text(node: Node) -> str:
 
 
 def _rows(table: Node) -> list[list[Node]] | None:
-    """Cells by row, or None if the table also holds text or elements outside its cells."""
+    """Cells by row, or None if the table also holds text or elements outside its cells and captions."""
     rows, stack = [], [table]
     while stack:
         node = stack.pop()
@@ -160,7 +164,7 @@ def _rows(table: Node) -> list[list[Node]] | None:
                 continue
             elif part.tag in ("thead", "tbody", "tfoot", "tr"):
                 stack.append(part)
-            elif part.tag not in ("colgroup", "col"):
+            elif part.tag not in ("colgroup", "col", "caption"):
                 return None
         if node.tag == "tr":
             if any(p.strip() if isinstance(p, str) else p.tag not in ("td", "th") for p in node.parts):
@@ -222,6 +226,9 @@ def _render(root: Node, depth: int = 0) -> list[str]:
             continue
         rows = _rows(node) if node.tag == "table" and depth < NESTED_TABLES else None
         if rows is not None:
+            for part in node.parts:
+                if isinstance(part, Node) and part.tag == "caption" and not part.hidden:
+                    page.raw("\n".join(_render(part, depth + 1)))
             page.raw(_table(rows, depth))
             continue
         stack += [(part, False) for part in reversed(node.parts)]
