@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltlake.llm import (
-    capture_index, chat_format, decontaminate, html_text, language_id, ngram_join, ordinal_quality, quality_rules, toxicity,
+    capture_index, chat_format, decontaminate, html_text, jobs, language_id, ngram_join, ordinal_quality, quality_rules, toxicity,
     unigram_tokens,
 )
 from voltlake.llm.arrays import WHITE, Texts, texts_of, words
@@ -66,6 +66,12 @@ def test_decoding_restores_every_text(spark):
     assert {r.doc_id: r.text for r in back.collect()} == {i: t or "" for i, t in enumerate(ODD)}
 
 
+def test_every_document_is_decoded_and_compared(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(ODD)), "doc_id int, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = jobs.document_tokens(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.restored for r in got} == {k: True for k in range(len(ODD))}
+
+
 def test_a_model_file_can_be_loaded():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = unigram_tokens.load_vocabulary(path)

@@ -67,9 +67,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
-    """Encode every document.  ``vocabulary`` defaults to a model file in the folder TOKENIZER_DIR."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return unigram_tokens.encode_documents(read(spark, root, "documents"), unigram_tokens.load_vocabulary(path), keep=["doc_id"])
+    """Encode every document and decode it again; ``restored`` tells whether its text came back exactly.
+
+    ``vocabulary`` defaults to a model file in the folder TOKENIZER_DIR.  A null text comes back empty.
+    """
+    pieces = unigram_tokens.load_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    docs = read(spark, root, "documents").select("doc_id", "text", F.col("text").alias("original"))
+    encoded = unigram_tokens.encode_documents(docs, pieces, keep=["doc_id", "original"])
+    decoded = unigram_tokens.decode_documents(encoded, pieces, keep=encoded.columns)
+    return decoded.select("doc_id", "tokens", "n_tokens", (F.col("text") == F.coalesce("original", F.lit(""))).alias("restored"))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> ordinal_quality.OrdinalModel | None:
