@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from voltlake.llm import (
     capture_index,
     decontaminate,
+    fill_middle,
+    fingerprint_groups,
     html_text,
     language_id,
     ngram_join,
@@ -119,3 +121,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     profiles = language_id.learn_profiles(docs.where(~in_fold("doc_id", 4, 2)))
     return language_id.identify(docs, profiles, keep=["doc_id"]) \
         .select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints differ in at most two bits."""
+    return fingerprint_groups.group_documents(read(spark, root, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange every document for filling in the middle, and rebuild its text from the output."""
+    pieces = fill_middle.output_pieces(read(spark, root, "documents"))
+    return fill_middle.verify_outputs(pieces).drop("version").select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
