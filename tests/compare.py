@@ -72,6 +72,14 @@ def rows_of_sql(con, sql: str, columns: list[str]) -> list[tuple]:
     return sorted((tuple(_norm(r[i]) for i in idx) for r in data), key=_key)
 
 
+def same(spark_rows, sql_rows) -> bool:
+    """Whether the sorted rows are equal; sums in another order may round to neighbouring sixth places."""
+    def equal(a, b) -> bool:
+        return a == b or isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5e-6
+
+    return len(spark_rows) == len(sql_rows) and all(all(map(equal, a, b)) for a, b in zip(spark_rows, sql_rows))
+
+
 def diff(spark_rows, sql_rows, limit: int = 5) -> str:
     a, b = set(spark_rows), set(sql_rows)
     only_a = sorted(a - b, key=_key)[:limit]

@@ -2,7 +2,7 @@
 
 ``dropDuplicates`` keeps an arbitrary row, so it cannot express "first record
 wins".  Here each key keeps the row with the smallest (or largest) ordering
-struct, as one aggregation: Spark combines duplicates map-side before the
+struct of order columns and row, as one aggregation: Spark combines duplicates map-side before the
 shuffle, so a key repeated a million times (a chatty meter, a re-sent file)
 moves one row per map task, not a million.  Grouping treats NULL key parts as
 equal, so all rows with a missing key part form one group.
@@ -23,14 +23,22 @@ def pick_per_key(
     keys: Sequence[str],
     order: Sequence[str] = LINEAGE,
     last: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``keys``: the row first (or ``last``) by ``order``; all columns kept."""
+    """One row per ``keys``: the row first (or ``last``) by ``order``.
+
+    Keeps all columns, or the keys and ``columns``.  A picked row moves as a
+    whole, so Spark cannot drop columns that a caller does not read: name the wanted ones.
+    """
     keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order])
-    pick = F.max_by if last else F.min_by
-    picked = df.groupBy(*keys).agg(pick(F.struct(*payload), ordering).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*df.columns)
+    wanted = [c for c in df.columns if columns is None or c in keys or c in columns]
+    payload = [c for c in wanted if c not in keys]
+    if not payload:
+        return df.select(*wanted).distinct()
+    # structs compare field by field, so the order columns decide
+    row = F.struct(*order, *[c for c in payload if c not in order])
+    picked = df.groupBy(*keys).agg((F.max(row) if last else F.min(row)).alias("_row"))
+    return picked.select(*[c if c in keys else F.col(f"_row.{c}").alias(c) for c in wanted])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LINEAGE) -> DataFrame:

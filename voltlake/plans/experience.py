@@ -15,7 +15,7 @@ from voltlake.operators.rollup import usage_rollup
 from voltlake.plans.layers import Layers
 from voltlake.plans.product import usage_fact
 from voltlake.plans.storage import overwrite
-from voltlake.schemas import SUMMARY_COLUMNS
+from voltlake.schemas import LINEAGE, SUMMARY_COLUMNS
 from voltlake.session import warehouse
 
 
@@ -23,7 +23,8 @@ def usage_summary(
     layers: Layers, window: str = "D", last_write_wins: bool = False, by_channel: bool = False,
     by_meter: bool = False,
 ) -> DataFrame:
-    readings = layers.intervals(last=True) if last_write_wins else layers.first_intervals
+    columns = ("value", *LINEAGE)
+    readings = layers.intervals(last=True, columns=columns) if last_write_wins else layers.readings(*columns)
     extra = (("meter_id",) if by_meter else ()) + (("channel",) if by_channel else ())
     return usage_rollup(readings, window, extra_keys=extra)
 

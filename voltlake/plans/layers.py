@@ -9,6 +9,7 @@ downstream; published tables drop them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,16 +82,19 @@ class Layers:
         """Every utility 2 reading record with its meter's service point."""
         return attach_meter_service_point(self.reading_records(UTILITY2), self.meters)
 
-    def intervals(self, last: bool = False) -> DataFrame:
+    def intervals(self, last: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
         """Conformed readings: one row per reading key, first (or last) record wins.
 
+        Has all columns, or the key and ``columns``.
+
         Utility 2 readings are deduplicated on (meter, start, channel) before
         the meter lookup - the service point is a function of the meter - so
         the lookup join sees one row per reading key instead of every re-sent
         sub-daily record.
         """
-        u1 = pick_per_key(self.reading_records(UTILITY1), INTERVAL_KEY, last=last)
-        u2 = pick_per_key(self.reading_records(UTILITY2), U2_READING_KEY, last=last)
+        u1 = pick_per_key(self.reading_records(UTILITY1), INTERVAL_KEY, last=last, columns=columns)
+        u2 = pick_per_key(self.reading_records(UTILITY2), U2_READING_KEY, last=last,
+                          columns=None if columns is None else ("service_point_id", *columns))
         u2 = attach_meter_service_point(u2, self.meters)
         return u1.unionByName(u2)
 
@@ -98,6 +102,12 @@ class Layers:
     def first_intervals(self) -> DataFrame:
         return self.intervals(last=False)
 
+    def readings(self, *columns: str) -> DataFrame:
+        """The reading key and ``columns`` of :attr:`first_intervals`, without the cost of its other columns."""
+        if "first_intervals" in self.__dict__:  # built or stored for the whole job
+            return self.first_intervals.select(*INTERVAL_KEY, *columns)
+        return self.intervals(columns=columns)
+
 
 # Published column lists (lineage dropped) of the conformed tables.
 PUBLISHED = {

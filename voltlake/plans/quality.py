@@ -151,14 +151,14 @@ def layer_counts(layers: Layers, summary: DataFrame | None = None, fact: DataFra
 
 def orphan_meter_count(layers: Layers) -> DataFrame:
     """Distinct reading meter IDs that no conformed meter has (bare ID text)."""
-    ids = layers.first_intervals.where(F.col("meter_id").isNotNull()).select("meter_id").distinct()
+    ids = layers.readings().where(F.col("meter_id").isNotNull()).select("meter_id").distinct()
     known = layers.meters.where(F.col("meter_id").isNotNull()).select("meter_id").distinct()
     return ids.join(known, "meter_id", "left_anti").agg(F.count(F.lit(1)).alias("orphan_meter_ids"))
 
 
 def _service_point_use(layers: Layers, keys: list[str]) -> DataFrame:
     """Reading rows per reading service point key, flagged when the key is known."""
-    per_key = layers.first_intervals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    per_key = layers.readings().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return key_exists(per_key, layers.service_points, keys, "known")
 
 
@@ -186,7 +186,7 @@ def orphans_by_utility(layers: Layers) -> DataFrame:
 def missing_service_points(layers: Layers) -> DataFrame:
     """Per missing service point: readings, meters and first/last start."""
     per_meter = (
-        layers.first_intervals.where(F.col("service_point_id").isNotNull())
+        layers.readings().where(F.col("service_point_id").isNotNull())
         .groupBy("utility_id", "service_point_id", "meter_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -219,7 +219,7 @@ def linkage_rate(layers: Layers) -> DataFrame:
 
 def meter_linkage_rate(layers: Layers) -> DataFrame:
     """Readings whose (utility, meter) is a conformed meter."""
-    per_key = layers.first_intervals.groupBy("utility_id", "meter_id").agg(F.count(F.lit(1)).alias("n"))
+    per_key = layers.readings().groupBy("utility_id", "meter_id").agg(F.count(F.lit(1)).alias("n"))
     flagged = key_exists(per_key, layers.meters, ["utility_id", "meter_id"], "known")
     agg = flagged.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("readings"),
@@ -247,14 +247,14 @@ def key_violations(layers: Layers) -> DataFrame:
 
 def foreign_key_violations(layers: Layers) -> DataFrame:
     """Reading (utility, meter) keys no conformed meter has, with their reading counts."""
-    per_key = layers.first_intervals.groupBy("utility_id", "meter_id").agg(F.count(F.lit(1)).alias("readings"))
+    per_key = layers.readings().groupBy("utility_id", "meter_id").agg(F.count(F.lit(1)).alias("readings"))
     known = layers.meters.where(F.col("meter_id").isNotNull()).select("utility_id", "meter_id")
     return per_key.join(known, ["utility_id", "meter_id"], "left_anti")
 
 
 def null_keys(layers: Layers) -> DataFrame:
     """Rows without a service point in conformed readings and meters."""
-    iv = layers.first_intervals.agg(F.count_if(F.col("service_point_id").isNull()).alias("null_service_point_rows"))
+    iv = layers.readings().agg(F.count_if(F.col("service_point_id").isNull()).alias("null_service_point_rows"))
     mt = layers.meters.agg(F.count_if(F.col("service_point_id").isNull()).alias("null_service_point_rows"))
     return _union([
         iv.select(F.lit("intervals").alias("table_name"), "null_service_point_rows"),
@@ -272,7 +272,7 @@ COMPLETENESS_COLUMNS = {
 def completeness(layers: Layers) -> DataFrame:
     """Percent non-null in the critical columns, flagged when below 100."""
     tables = {
-        "intervals": layers.first_intervals,
+        "intervals": layers.readings("value"),
         "meters": layers.meters,
         "service_points": layers.service_points,
     }
@@ -317,7 +317,7 @@ def value_profile(layers: Layers, hist: ValueHistogram | None = None) -> DataFra
     One scan of the readings builds the value histogram; everything else is
     read from it.
     """
-    hist = hist or ValueHistogram(layers.first_intervals, "value")
+    hist = hist or ValueHistogram(layers.readings("value"), "value")
     s = _value_stats(hist)
     (median,) = hist.quantiles([0.5])
     rows = s["rows"]
@@ -334,7 +334,7 @@ def value_profile(layers: Layers, hist: ValueHistogram | None = None) -> DataFra
 def value_profile_approx(layers: Layers, accuracy: int = 10000) -> DataFrame:
     """As :func:`value_profile` with an approximate median (rank error 1/accuracy)."""
     (median,) = approx_quantile_columns("value", [0.5], accuracy)
-    agg = layers.first_intervals.agg(
+    agg = layers.readings("value").agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
@@ -352,14 +352,14 @@ def value_profile_approx(layers: Layers, accuracy: int = 10000) -> DataFrame:
 def _outliers(layers: Layers, q1: float | None, q3: float | None) -> DataFrame:
     spark = layers.spark
     if q1 is None or q3 is None:
-        rows = layers.first_intervals.count()
+        rows = layers.readings("value").count()
         return spark.createDataFrame(
             [(None, None, 0, 0.0 if rows else None)], "q1 double, q3 double, outliers bigint, outlier_pct double"
         )
     iqr = q3 - q1
     lo, hi = q1 - 1.5 * iqr, q3 + 1.5 * iqr
     v = F.col("value")
-    agg = layers.first_intervals.agg(
+    agg = layers.readings("value").agg(
         F.count_if((v < F.lit(lo)) | (v > F.lit(hi))).alias("outliers"), F.count(F.lit(1)).alias("_rows")
     )
     return agg.select(
@@ -370,7 +370,7 @@ def _outliers(layers: Layers, q1: float | None, q3: float | None) -> DataFrame:
 
 def iqr_outliers(layers: Layers, hist: ValueHistogram | None = None) -> DataFrame:
     """Values beyond 1.5 IQR of the exact quartiles, counted from the value histogram."""
-    hist = hist or ValueHistogram(layers.first_intervals, "value")
+    hist = hist or ValueHistogram(layers.readings("value"), "value")
     q1, q3 = hist.quantiles([0.25, 0.75])
     rows = _value_stats(hist)["rows"]
     if q1 is None:
@@ -390,7 +390,7 @@ def iqr_outliers(layers: Layers, hist: ValueHistogram | None = None) -> DataFram
 def iqr_outliers_approx(layers: Layers, accuracy: int = 10000) -> DataFrame:
     """Values beyond 1.5 IQR of approximate quartiles (rank error 1/accuracy)."""
     qs = approx_quantile_columns("value", [0.25, 0.75], accuracy)
-    row = layers.first_intervals.agg(qs[0].alias("q1"), qs[1].alias("q3")).first()
+    row = layers.readings("value").agg(qs[0].alias("q1"), qs[1].alias("q3")).first()
     return _outliers(layers, row["q1"], row["q3"])
 
 
@@ -401,7 +401,7 @@ def channel_profile(layers: Layers) -> DataFrame:
     all of them hides unit-specific problems.
     """
     v = F.col("value")
-    return layers.first_intervals.groupBy("utility_id", "channel").agg(
+    return layers.readings("value").groupBy("utility_id", "channel").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(v.isNull()).alias("null_values"),
         F.min(v).alias("min_value"),
@@ -433,7 +433,7 @@ def drop_lateness(layers: Layers) -> DataFrame:
 def timestamp_profile(layers: Layers) -> DataFrame:
     """Earliest and latest start, floored day span, unparsed and pre-2020 starts."""
     ts = F.col("interval_start_ts")
-    agg = layers.first_intervals.agg(
+    agg = layers.readings().agg(
         F.min(ts).alias("min_start"),
         F.max(ts).alias("max_start"),
         F.count_if(ts.isNull()).alias("null_starts"),
@@ -476,7 +476,7 @@ def issues(layers: Layers) -> DataFrame:
     dups = duplicate_rate(layers).select(
         F.lit("duplicate_rate").alias("rule"), F.col("duplicate_pct").alias("observed")
     )
-    negatives = layers.first_intervals.agg(F.count_if(F.col("value") < 0).alias("n")).select(
+    negatives = layers.readings("value").agg(F.count_if(F.col("value") < 0).alias("n")).select(
         F.lit("negative_values").alias("rule"), F.col("n").cast("double").alias("observed")
     )
     return _union([
@@ -596,13 +596,13 @@ def dq_foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
 def dq_summary_profile(spark: SparkSession, root: str) -> DataFrame:
     """Sanity profile of the daily summary."""
     layers = Layers(spark, root)
-    return summary_profile(usage_rollup(layers.first_intervals, "D"))
+    return summary_profile(usage_rollup(layers.readings("value", "src_file", "src_line"), "D"))
 
 
 def summary_distinct_service_points_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct service points of the daily summary."""
     layers = Layers(spark, root)
-    return approx_distinct_service_points(usage_rollup(layers.first_intervals, "D"))
+    return approx_distinct_service_points(usage_rollup(layers.readings("value", "src_file", "src_line"), "D"))
 
 
 def orphan_quarantine(spark: SparkSession, root: str) -> DataFrame:
