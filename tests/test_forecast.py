@@ -24,6 +24,8 @@ def _days(noise: float, points: int = 60, days: int = 80):
                 usage = level * rng.lognormvariate(0, noise)
                 rows.append(("U", f"P{point}", "kWh" if point % 2 else None, START + dt.timedelta(days=day), usage))
     rows.append(("U", "P1", "kWh", START + dt.timedelta(days=3), 1e9))
+    # a service point whose history begins in the last days of training
+    rows += [("U", "late", "kWh", START + dt.timedelta(days=day), 5.0) for day in range(55, 62)]
     return rows
 
 

@@ -47,8 +47,8 @@ def _keyed(days: DataFrame) -> DataFrame:
 
 
 def _blend(prior: Column | int) -> Column:
-    """Forecast for a series with ``own_days`` days of history and the median ``own``."""
-    share = F.col("own_days") / (F.col("own_days") + prior)
+    """Forecast for a series with ``own_days`` days of history, possibly none, and the median ``own``."""
+    share = F.try_divide(F.col("own_days"), F.col("own_days") + prior)
     return F.coalesce(share * F.col("own") + (1 - share) * F.col("common"), F.col("common"))
 
 
