@@ -113,7 +113,9 @@ def linked_prints(prints: DataFrame) -> DataFrame:
             row, pattern = near_patterns(own, point)
             yield pa.RecordBatch.from_arrays([pa.array(pattern), pa.array(own[row])], ["pattern", "print"])
 
-    entered = prints.mapInArrow(enter, "point long, print long")
+    # A fingerprint makes about 50 rows, so a few small partitions of them would be merged too far.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entered = prints.repartition(tasks).mapInArrow(enter, "point long, print long")
     shared = entered.groupBy("point").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
     met = entered.join(shared.select("point"), "point").mapInArrow(compare, "pattern long, print long")
     # at most 65 fingerprints lie within one flip of a pattern

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -93,18 +94,22 @@ def _bands(percent: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=4096)
-def _parts(band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hash bounds of a band's parts, a salt for each part, and the label of the band's tiles.
+def _parts(band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Hash bounds of a band's parts, a salt for each part, the label of the band's tiles, and the spare empty parts.
 
-    The label, kept in a tile's lowest bits, has the parity of the band and how
-    many tiles a set may drop: one less than the parts that must be equal.
+    Each set may leave out so many of its empty parts, which all sets would
+    share.  The label, kept in a tile's lowest bits, has the parity of the band
+    and how many of the remaining tiles a set may drop.  Both are parts beyond the one that must be equal.
     """
-    differences = 2 * int(_bands(percent)[band]) * (100 - percent) // (100 + percent)
+    tops = _bands(percent)
+    differences = 2 * int(tops[band]) * (100 - percent) // (100 + percent)
     spare = 0 if differences == 0 else 3 + differences // 32
-    parts = differences + 1 + spare
+    smallest, empty, parts = int(tops[band - 2]) + 1 if band > 1 else 1, 0, differences + 1 + spare
+    while differences and (mean := parts * exp(-smallest / parts)) + 4 * sqrt(mean) > empty + 0.1:
+        empty, parts = empty + 1, parts + 1
     bounds = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
     salts = mixed(np.arange(parts, dtype=np.uint64) + (np.uint64(band + 1) << np.uint64(40)))
-    return bounds, salts, band % 2 * _PARITY + min(spare, _PARITY - 1)
+    return bounds, salts, band % 2 * _PARITY + min(spare, _PARITY - 1), empty
 
 
 def tile_keys(own: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -117,9 +122,11 @@ def tile_keys(own: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     band = int(np.searchsorted(_bands(percent), len(own)))
     keys = []
     for b in (band, band + 1):
-        bounds, salts, label = _parts(b, percent)
+        bounds, salts, label, spare = _parts(b, percent)
         cuts = np.concatenate([[0], np.searchsorted(own, bounds), [len(own)]])
-        keys.append(mixed(sums[cuts[1:]] - sums[cuts[:-1]] + salts) & _LABEL_OUT | np.uint64(label))
+        tiles = mixed(sums[cuts[1:]] - sums[cuts[:-1]] + salts) & _LABEL_OUT | np.uint64(label)
+        # always the first empty parts, so that two sets leave out the same ones
+        keys.append(np.delete(tiles, np.flatnonzero(cuts[1:] == cuts[:-1])[:spare]))
     return np.concatenate(keys)
 
 
