@@ -99,13 +99,19 @@ def _parts(band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int, int]:
 
     Each set may leave out so many of its empty parts, which all sets would
     share.  The label, kept in a tile's lowest bits, has the parity of the band
-    and how many of the remaining tiles a set may drop.  Both are parts beyond the one that must be equal.
+    and how many of the remaining tiles a set may drop.  Both are parts beyond
+    the one that must be equal.  Parts are added until hardly any set has more
+    empty ones than it may leave out; any number of them finds every link.
     """
     tops = _bands(percent)
     differences = 2 * int(tops[band]) * (100 - percent) // (100 + percent)
-    spare = 0 if differences == 0 else 3 + differences // 32
-    smallest, empty, parts = int(tops[band - 2]) + 1 if band > 1 else 1, 0, differences + 1 + spare
-    while differences and (mean := parts * exp(-smallest / parts)) + 4 * sqrt(mean) > empty + 0.1:
+    smallest = int(tops[band - 2]) + 1 if band > 1 else 1
+    spare = min(3 + differences // 32, max(0, smallest - differences - 2)) if differences else 0
+    empty, parts = 0, differences + 1 + spare
+    while differences and parts < 16 * smallest:
+        free = exp(-smallest / parts)  # share of parts that a random set of the smallest size leaves empty
+        if parts * free + 4 * sqrt(parts * free * (1 - free * (1 + smallest / parts))) <= empty + 0.1:
+            break
         empty, parts = empty + 1, parts + 1
     bounds = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
     salts = mixed(np.arange(parts, dtype=np.uint64) + (np.uint64(band + 1) << np.uint64(40)))
@@ -134,22 +140,26 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _place(key: str, text: str) -> Column:
+    """A number to find a row's text by: of its key, or of the text itself where the key is null."""
+    return F.xxhash64(F.col(key), F.when(F.col(key).isNull(), F.col(text).cast("string")))
+
+
 def describe_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = WORDS) -> DataFrame:
-    """``key``, ``n_shingles``, ``set_id`` (null without shingles) and ``bitmap`` of every row."""
+    """``key``, ``place``, ``n_shingles`` and ``set_id`` (null without shingles) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, part in slices(texts_of(batch.column(1))):
+            for a, b, part in slices(texts_of(batch.column(2))):
                 sets = shingle_sets(part, size)
                 count = np.array([len(s) for s in sets])
                 ids = np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(count), pa.array(ids, mask=count == 0),
-                     _bitmaps(sets, BITMAP_WORDS)],
-                    [key, "n_shingles", "set_id", "bitmap"])
+                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(count), pa.array(ids, mask=count == 0)],
+                    [key, "place", "n_shingles", "set_id"])
 
-    rows = docs.select(F.col(key), F.col(text).cast("string").alias("_text"))
-    return rows.mapInArrow(run, schema_with(rows.drop("_text"), "n_shingles long, set_id long, bitmap array<long>"))
+    rows = docs.select(F.col(key), _place(key, text).alias("place"), F.col(text).cast("string").alias("_text"))
+    return rows.mapInArrow(run, schema_with(rows.drop("_text"), "n_shingles long, set_id long"))
 
 
 def shared_tiles(docs: DataFrame, text: str = "text", size: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -214,14 +224,14 @@ def few(df: DataFrame) -> DataFrame:
 
 def _shingle_table(docs: DataFrame, described: DataFrame, tiles: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """``set_id``, ``n``, both bitmaps and sorted ``shingles`` of every set in ``tiles``."""
-    wanted = described.join(tiles.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min(key).alias("_key"))
+    wanted = described.join(tiles.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("place").alias("place"))
     wanted = materialize(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             expected = batch.column(0).to_numpy().view(np.uint64)
             for a, b, part in slices(texts_of(batch.column(1))):
-                # other texts under a repeated key are passed over
+                # other texts at the same place, as under a repeated key, are passed over
                 sets = [s for s, wanted in zip(shingle_sets(part, size), expected[a:b]) if _set_id(s) == wanted]
                 if not sets:
                     continue
@@ -232,8 +242,8 @@ def _shingle_table(docs: DataFrame, described: DataFrame, tiles: DataFrame, key:
                      pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)).astype(np.int32)), _signed(np.concatenate(sets)))],
                     ["set_id", "n", "bitmap", "wide", "shingles"])
 
-    texts = docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
-    return texts.join(few(wanted), "_key").select("set_id", "_text") \
+    texts = docs.select(_place(key, text).alias("place"), F.col(text).cast("string").alias("_text"))
+    return texts.join(few(wanted), "place").select("set_id", "_text") \
         .mapInArrow(run, "set_id long, n long, bitmap array<long>, wide array<long>, shingles array<long>")
 
 
@@ -309,7 +319,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``size`` is the number of words in a shingle.
     Returns one row per document: ``key``, ``n_shingles`` (size of its set) and
     ``component_id`` (the smallest key it is linked with, itself included).
-    Null, empty and blank texts have no shingles and link with nothing.
+    Null, empty and blank texts have no shingles and link with nothing.  A row
+    with a null key joins its group but never names it, so a group of null keys
+    alone has a null ``component_id``.  Rows with a repeated key each keep their own row.
     """
     described = materialize(describe_sets(docs, key, text, size))
     tiles = materialize(_telling_tiles(materialize(shared_tiles(docs, text, size, percent))))
