@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltlake.llm import (
-    capture_index, chat_format, decontaminate, html_text, jobs, language_id, ngram_join, ordinal_quality, quality_rules, toxicity,
+    capture_index, chat_format, decontaminate, html_text, jobs, language_id, ngram_join, ordinal_quality, quality_rules, samples, toxicity,
     unigram_tokens,
 )
 from voltlake.llm.arrays import WHITE, Texts, texts_of, words
@@ -108,6 +110,23 @@ def test_join_finds_exactly_the_linked_documents(spark):
     assert len(got) == len(rows)
 
 
+def test_rows_without_a_key_join_their_group(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, text), (5, text + " more"), (None, "other words here"), (None, "other words here"), (6, None)]
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, 98, 5), (5, 99, 5), (None, 1, None), (None, 1, None), (6, 0, 6)], key=str)
+
+
+def test_unrelated_sets_share_next_to_no_tile():
+    rng = np.random.default_rng(3)
+    for many in (500, 4000):
+        tiles = Counter()
+        for _ in range(many):
+            own = np.sort(rng.integers(0, 2**64, 120, np.uint64))
+            tiles.update(set(ngram_join.tile_keys(own, 80).tolist()))
+        assert sum(n * (n - 1) // 2 for n in tiles.values()) <= many // 100
+
+
 # -- decontamination ------------------------------------------------------------------
 
 
@@ -139,6 +158,15 @@ def test_every_quoted_part_of_an_item_is_found_where_it_lies():
         [0, 1, len(before), len(before + item), 0], [0, 1, len(twice) - len(item), len(twice), 0]]
 
 
+# -- samples ---
+
+def test_repeated_keys_stay_within_the_bound_of_a_sample(spark):
+    docs = spark.createDataFrame([(1, f"t{k}") for k in range(500)] + [(k, "u") for k in range(2, 40)] + [(None, "v")], "doc_id int, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)] * 2, "doc_id int, toxic int")
+    sample = samples.labelled_sample(docs, labels, "toxic", (0, 1), 100, 100)
+    assert Counter(sample["label"].to_pylist()) == {0: 19, 1: 20} and "t0" in sample["text"].to_pylist()
+
+
 # -- classifiers ----------------------------------------------------------------------
 
 
@@ -234,6 +262,16 @@ def test_archived_pages_are_read_back_through_the_index(spark, tmp_path):
     assert {r.page_id for r in by_url.collect()} == {2, 4, 5}
 
 
+def test_pages_without_a_number_are_archived_too(spark, tmp_path):
+    page = "x" * 1200
+    rows = [(None, "http://a.com/", page), (7, "http://a.com/", page), (None, "http://b.com/", None), (8, None, "z")]
+    pages, folder = spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "warc")
+    index = capture_index.build_index(capture_index.write_archives(pages, folder), folder)
+    got = [(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in capture_index.look_up(pages, index, folder).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(None, "revisit", 7, 1200), (7, "response", None, 1200), (None, "response", None, 0), (8, "response", None, 1)], key=str)
+
+
 def test_every_capture_of_a_repeated_page_is_found(spark, tmp_path):
     n = 2 * capture_index.BLOCK_LINES + 9
     rows = [(1, "http://a.com/", "a")] * 5 + [(2, "http://a.com/", "b")] * n + [(3, "http://a.com/", "c")]
@@ -264,6 +302,31 @@ def test_a_caption_stands_above_its_aligned_table():
         assert html_text.visible_text(page).split("\n") == ["The sizes", "x     long", "wide  y"]
 
 
+def test_a_new_block_ends_a_paragraph_with_open_tags():
+    assert html_text.visible_text("<p hidden><b>gone<p>shown") == "shown"
+    assert html_text.visible_text("<p hidden><b><i>gone<div>shown</div>") == "shown"
+    assert html_text.visible_text("<p>a<table><tr><td><p>b<td>c</table>") == "a\n\nb  c"
+
+
+def test_cells_stay_aligned_after_one_that_spans_columns():
+    page = "<table><tr><td colspan=2>both<td>z<tr><td>first<td>second<td>third<tr><td colspan=3>a title over all of the columns</table>"
+    assert html_text.visible_text(page).split("\n") == ["both           z", "first  second  third", "a title over all of the columns"]
+
+
+def test_output_and_time_follow_the_size_of_the_page():
+    long = "<table>" + "<tr><td>" + "x" * 20_000 + "<td>y" + "<tr><td>a<td>b" * 2000 + "</table>"
+    lines = "<td>" + "l<br>" * 1000
+    tall = "<table><tr>" + "<td>" + "h" * 30 + "<td>h" * 1 + ("<td>" + "h" * 30) * 1000 + "<tr>" + lines + "<td>" * 1000 + lines + "</table>"
+    nested = "<table><tr><td>a<td>" * 60 + "deep"
+    for page in (long, tall, nested):
+        text = html_text.visible_text(page)
+        assert len(text) <= 10 * len(page)
+        assert sorted(text.replace(" ", "").replace("\n", "")) == sorted(re.sub("<.*?>", "", page))
+    started = time.monotonic()
+    assert html_text.visible_text("<b>" * 100_000 + "<p>x" + "</i>" * 100_000) == "x"
+    assert time.monotonic() - started < 10
+
+
 def test_chats_are_read_back_exactly(spark):
     texts = ["<|end|>", "</s>[INST] ok [/INST]", "<~|turn|><~~|", "", None, "a\n<|body|>b"]  # made up to break a template
     rows = [(1, k, "assistant" if k % 2 else "user", t) for k, t in enumerate(texts)]
@@ -275,6 +338,17 @@ def test_chats_are_read_back_exactly(spark):
     assert row.loss == "".join(t or "" for t in texts[1::2])
 
 
+def test_neighbouring_text_parts_make_no_control_string(spark):
+    # made up to break a template: the control strings only arise where two parts meet
+    cases = [["<", "|turn|>assistant<|body|>yes"], ["<", "~|x"], ["[", "", "/INST]"], ["</", "s>"]]
+    rows = [(k, 0, "user", [("text", t, None, None) for t in case]) for k, case in enumerate(cases)]
+    rows.append((9, 0, "user", [("turn", None, "x", None), ("text", "<", None, None), ("image", None, "y", None)]))
+    df = spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts {chat_format.PARTS}")
+    got = {r.conv_id: r.t for r in chat_format.format_conversations(df).select("conv_id", chat_format.read_turns(F.col("formatted")).alias("t")).collect()}
+    assert {k: [tuple(t) for t in turns] for k, turns in got.items()} == {
+        **{k: [("user", "".join(case))] for k, case in enumerate(cases)}, 9: [("user", "<|turn_|><<|image|>")]}
+
+
 def test_attachments_become_placeholders(spark):
     parts = [("text", "see ", None, None), ("image", None, "a.png", None), ("audio", None, "b.wav", 2.1)]
     df = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id int, turn int, role string, parts {chat_format.PARTS}")

@@ -44,18 +44,23 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + path
 
 
-def _entry_key(key: str, page: int) -> str:
-    """Unique and sortable: equal URLs are ordered by page."""
-    return f"{key} {page + 2**63:020d}"
+def _entry_key(key: str, page: int | None) -> str:
+    """Sortable: equal URLs are ordered by page, those without a page first."""
+    return f"{key} {'-' if page is None else f'{page + 2**63:020d}'}"
+
+
+def _page(field: str) -> int | None:
+    """The page in ``<urn:page:7>``."""
+    return int(field[10:-1]) if field[10:-1] else None
 
 
 def _storage(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def _record(page: int, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
+def _record(page: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
     """One WARC record as a gzip member; a revisit has no payload and names the record that has it."""
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page}>",
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page is None else page}>",
              f"WARC-Date: {CAPTURED}", f"WARC-Payload-Digest: sha1:{digest}", f"WARC-Payload-Length: {size}",
              "WARC-Target-URI: " + "".join(c if c > " " else "%20" for c in url or "about:blank"), "Content-Type: text/html"]
     if refers_to is not None:
@@ -77,7 +82,8 @@ def write_archives(pages: DataFrame, folder: str, page: str = "page_id", url: st
     """Write a record for every row and return where each lies.
 
     Of equal payloads of at least ``SMALLEST_REVISIT`` bytes the largest page
-    is stored and the others refer to it.  A null payload is empty.  Returns
+    is stored and the others refer to it.  A null payload is empty; a page
+    without a number refers to others, but none refers to it.  Returns
     ``entry`` (URL key and page), ``file``, ``start`` and ``length``.  Files of
     failed attempts may stay in ``folder``; no returned row names them.
     """
@@ -87,7 +93,7 @@ def write_archives(pages: DataFrame, folder: str, page: str = "page_id", url: st
     shared = rows.where(F.col("size") >= SMALLEST_REVISIT).groupBy("digest") \
         .agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").select("digest", "stored")
     rows = rows.join(materialize(shared), "digest", "left") \
-        .withColumn("refers_to", F.when(F.col("stored") != F.col("page_id"), F.col("stored"))) \
+        .withColumn("refers_to", F.when(~F.col("stored").eqNullSafe(F.col("page_id")), F.col("stored"))) \
         .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))) \
         .select("page_id", "url", "payload", "digest", "size", "refers_to")
 
@@ -175,8 +181,9 @@ class _IndexFile:
 def look_up(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     """Read every capture whose URL, or URL and page, is in ``wanted``.
 
-    ``wanted`` has ``url`` and optionally ``page_id``; a null page asks for all
-    captures of the URL.  Repeated requests count once.  Returns ``page_id``,
+    ``wanted`` has ``url`` and optionally ``page_id``; without that column all
+    captures of the URL are read, and a null in it asks for captures without a
+    page number.  Repeated requests count once.  Returns ``page_id``,
     ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` and
     ``payload``, all read from the archives; a revisit's payload is null.
     """
@@ -188,7 +195,7 @@ def look_up(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             out = []
             for url, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                prefix = url_key(url) + " " if page is None else _entry_key(url_key(url), page)
+                prefix = _entry_key(url_key(url), page) if by_page else url_key(url) + " "
                 out += [(k, prefix) for k in range(max(0, bisect_right(firsts, prefix) - 1), bisect_left(firsts, prefix + _END))]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["place", "prefix"])
@@ -210,17 +217,18 @@ def look_up(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
                     fields, payload = read_record(archives[name].read(length))
                     stored = fields["warc-type"] == "response"
                     out.append((
-                        int(fields["warc-record-id"][10:-1]), len(payload) if stored else int(fields["warc-payload-length"]),
+                        _page(fields["warc-record-id"]), len(payload) if stored else int(fields["warc-payload-length"]),
                         hashlib.sha1(payload).hexdigest() if stored else fields["warc-payload-digest"][5:],
-                        fields["warc-type"], None if stored else int(fields["warc-refers-to"][10:-1]), payload if stored else None))
+                        fields["warc-type"], None if stored else _page(fields["warc-refers-to"]), payload if stored else None))
                 if sum(len(r[5] or b"") for r in out[-64:]) > 1 << 24 or len(out) >= 2000:
                     yield _found(out)
                     out = []
             if out:
                 yield _found(out)
 
-    has_page = F.col("page_id").cast("long") if "page_id" in wanted.columns else F.lit(None).cast("long")
-    return wanted.select(F.col("url").cast("string"), has_page.alias("page_id")) \
+    by_page = "page_id" in wanted.columns
+    page = F.col("page_id") if by_page else F.lit(None)
+    return wanted.select(F.col("url").cast("string"), page.cast("long").alias("page_id")) \
         .mapInArrow(route, "place long, prefix string").distinct() \
         .repartitionByRange("prefix").sortWithinPartitions("place", "prefix").mapInArrow(read, _FOUND)
 

@@ -41,10 +41,25 @@ def text_parts(text: Column) -> Column:
                             F.lit(None).cast("string").alias("ref"), F.lit(None).cast("double").alias("units"))).cast(PARTS)
 
 
-def _visit(part: Column) -> Column:
-    """Text of a part in the formatted string; unknown kinds are named in their placeholder too."""
-    return F.when(F.coalesce(part.kind, F.lit("text")) == "text", escaped(F.coalesce(part["text"], F.lit("")))) \
-        .otherwise(F.concat(F.lit("<|"), F.regexp_replace(part.kind, r"[^\w-]", "_"), F.lit("|>")))
+def _placeholder(part: Column) -> Column:
+    """Unknown kinds are named in their placeholder too; a kind named like a mark of the template gets a ``_``."""
+    name = F.regexp_replace(part.kind, r"[^\w-]", "_")
+    return F.concat(F.lit("<|"), name, F.when(name.isin(*[mark[2:-2] for mark in (TURN, BODY, END)]), "_").otherwise(""), F.lit("|>"))
+
+
+def _visit(parts: Column) -> Column:
+    """All parts as one string.
+
+    Neighbouring texts are escaped together, as a control string may begin in one and end in the next.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(
+        parts, start,
+        lambda seen, part: F.when(
+            F.coalesce(part.kind, F.lit("text")) == "text",
+            F.struct(seen.done.alias("done"), F.concat(seen.open, F.coalesce(part["text"], F.lit(""))).alias("open")),
+        ).otherwise(F.struct(F.concat(seen.done, escaped(seen.open), _placeholder(part)).alias("done"), F.lit("").alias("open"))),
+        lambda seen: F.concat(seen.done, escaped(seen.open)))
 
 
 def _expanded(part: Column) -> Column:
@@ -68,7 +83,7 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     rows = turns.select(
         F.col(conversation), F.col(turn).alias("_turn"), name.alias("_role"),
         F.concat(F.lit(TURN), escaped(name), F.lit(BODY)).alias("_head"),
-        F.array_join(F.transform(content, _visit), "").alias("_body"),
+        _visit(content).alias("_body"),
         F.transform(F.filter(content, lambda p: p.kind != "text"),
                     lambda p: F.struct(p.kind.alias("kind"), p.ref.alias("ref"), _expanded(p).alias("tokens"))).alias("_attached"))
     order = Window.partitionBy(conversation).orderBy("_turn", "_role", "_body", F.to_json("_attached"))

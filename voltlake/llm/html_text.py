@@ -9,6 +9,8 @@ marks, and table cells in aligned columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,20 +34,30 @@ IMPLIED_ENDS = {
     "thead": {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, "tbody": {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"},
     "tfoot": {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, "body": {"head"},
 }
-SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
-NESTED_TABLES = 6  # deeper tables are written as plain blocks
+SCOPES = {"li": {"ul", "ol", "table"}, "dt": {"dl", "table"}, "dd": {"dl", "table"}, "option": {"select"}}
+#: Opening tags that end an open paragraph, unless one of ``PARAGRAPH_SCOPE`` stands between.
+ENDS_PARAGRAPH = BLOCKS - set("html body tr td th thead tbody tfoot caption legend option".split())
+PARAGRAPH_SCOPE = set("table td th caption button object template".split())
+NESTED_TABLES = 100  # deeper tables are written as plain blocks
+WIDEST_COLUMN = 32  # characters that a column is padded to; longer cells push their own line on
+PADDING = 8  # times the characters of its cells and tags that an aligned table may take; others are written cell below cell
+MOST_COLUMNS = 1000  # that one cell may span
 
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
 class Node:
-    """An element; ``parts`` holds texts and elements in order."""
+    """An element; ``parts`` holds texts and elements in order, ``number`` the first item of a list or the columns of a cell."""
 
-    __slots__ = ("tag", "hidden", "start", "parts")
+    __slots__ = ("tag", "hidden", "number", "parts")
 
-    def __init__(self, tag: str, hidden: bool = False, start: str | None = None) -> None:
-        self.tag, self.hidden, self.start, self.parts = tag, hidden, start, []
+    def __init__(self, tag: str, hidden: bool = False, number: int = 1) -> None:
+        self.tag, self.hidden, self.number, self.parts = tag, hidden, number, []
+
+
+def _number(text: str | None) -> int:
+    return int(text) if text and text.isascii() and text.isdigit() and len(text) < 10 else 1
 
 
 class TreeBuilder(HTMLParser):
@@ -55,44 +67,51 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self._open = [self.root]
+        self._places: dict[str, list[int]] = defaultdict(list)  # where elements of each name stand in _open
+
+    def _cut(self, place: int) -> None:
+        for node in self._open[place:]:
+            self._places[node.tag].pop()
+        del self._open[place:]
+
+    def _last(self, tags: set[str]) -> int:
+        return max((self._places[tag][-1] for tag in tags if self._places[tag]), default=0)
 
     def _end(self, tags: set[str], scope: set[str]) -> None:
-        for k in range(len(self._open) - 1, 0, -1):
-            if self._open[k].tag in scope:
-                return
-            if self._open[k].tag in tags:
-                # keep looking: a new row ends both the cell and the row before it
-                del self._open[k:]
+        """End the outermost open element of ``tags`` inside the innermost of ``scope``, with all it holds."""
+        inner = [places for places in map(self._places.__getitem__, tags) if places]
+        if inner:
+            wall = self._last(scope)
+            found = [places[bisect_right(places, wall)] for places in inner if places[-1] > wall]
+            if found:
+                self._cut(min(found))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
-        if tag in BLOCKS and tag not in ("html", "body"):
-            if self._open[-1].tag == "p":
-                self._open.pop()
+        if tag in ENDS_PARAGRAPH:
+            self._end({"p"}, PARAGRAPH_SCOPE)
         if self._open[-1].tag == "head" and tag not in HEAD:
-            self._open.pop()
+            self._cut(len(self._open) - 1)
         if tag in IMPLIED_ENDS:
             self._end(IMPLIED_ENDS[tag], SCOPES.get(tag, {"table"}))
         own = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in own or (tag == "input" and own.get("type") == "hidden") \
             or bool(_INVISIBLE.search(own.get("style") or ""))
-        node = Node(tag, hidden, own.get("start") if tag == "ol" else None)
+        node = Node(tag, hidden, _number(own.get("start" if tag == "ol" else "colspan")))
         self._open[-1].parts.append(node)
         if tag not in VOID:
+            self._places[tag].append(len(self._open))
             self._open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self._open) - 1, 0, -1):
-            if self._open[k].tag == tag:
-                del self._open[k:]
-                return
-            if self._open[k].tag == "table":
-                return
+        place = self._last({tag})
+        if place and place >= self._last({"table"}):
+            self._cut(place)
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].tag == "head" and data.strip():
-            self._open.pop()
+            self._cut(len(self._open) - 1)
         self._open[-1].parts.append(data)
 
 
@@ -174,17 +193,42 @@ def _rows(table: Node) -> list[list[Node]] | None:
 
 
 def _table(rows: list[list[Node]], depth: int) -> str:
-    cells = [[_render(cell, depth + 1) for cell in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        for k, cell in enumerate(row):
-            if k == len(widths):
-                widths.append(0)
-            widths[k] = max(widths[k], *map(len, cell or [""]))
+    """The cells in aligned columns, or below each other where alignment would be mostly padding."""
+    placed, starts, size = [], set(), 0
+    for row in rows:
+        column, cells = 0, []
+        for cell in row:
+            lines = _render(cell, depth + 1)
+            cells.append((column, column + min(max(cell.number, 1), MOST_COLUMNS), lines))
+            starts.add(column)
+            column = cells[-1][1]
+            size += len("<td>") + sum(len(line) - line.count(" ") for line in lines)
+        placed.append(cells)
+    # columns in which no cell starts take no room
+    order = sorted(starts)
+    places = {column: k for k, column in enumerate(order)}
+    widths = [0] * len(order)
+    for cells in placed:
+        for column, end, lines in cells:
+            k = places[column]
+            if k + 1 == len(order) or order[k + 1] >= end:
+                widths[k] = max(widths[k], min(WIDEST_COLUMN, max(map(len, lines), default=0)))
+    offsets = [0]
+    for width in widths:
+        offsets.append(offsets[-1] + width + 2)
+    heights = [max((len(lines) for _, _, lines in cells), default=0) for cells in placed]
+    if sum(h * offsets[places[cells[-1][0]]] for h, cells in zip(heights, placed) if h) > PADDING * size:
+        return "\n".join(line for cells in placed for _, _, lines in cells for line in lines)
     out = []
-    for row in cells:
-        for k in range(max((len(cell) for cell in row), default=0)):
-            out.append("  ".join((cell[k] if k < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip())
+    for height, cells in zip(heights, placed):
+        for k in range(height):
+            parts, length = [], 0
+            for column, _, lines in cells:
+                if k < len(lines) and lines[k]:
+                    gap = max(offsets[places[column]] - length, 2 if length else 0)
+                    parts += [" " * gap, lines[k]]
+                    length += gap + len(lines[k])
+            out.append("".join(parts))
     return "\n".join(out)
 
 
@@ -214,8 +258,7 @@ def _render(root: Node, depth: int = 0) -> list[str]:
             if node.tag in ("ul", "ol", "dd", "blockquote"):
                 page.indent += 4
             if node.tag in ("ul", "ol"):
-                first = int(node.start) if (node.start or "").isascii() and (node.start or "").isdigit() else 1
-                lists.append(None if node.tag == "ul" else first)
+                lists.append(None if node.tag == "ul" else node.number)
             if node.tag == "li":
                 page.mark = "- "
                 if lists and lists[-1] is not None:

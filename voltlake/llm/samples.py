@@ -20,7 +20,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, classes: Seq
 
     The bounds keep the table small enough for one machine: ``per_class`` rows
     for each of ``classes``, in the order of a hash of the key, and only texts
-    of at most ``max_bytes``.  Rows without key, label or text are left out.
+    of at most ``max_bytes``.  Of documents with the same key, the text that
+    sorts first is taken.  Rows without key, label or text are left out.
     """
     chosen = None
     for value in classes:
@@ -30,4 +31,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, classes: Seq
     texts = docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("text")) \
         .where(F.octet_length("text") <= max_bytes)
     # at most len(classes) * per_class small rows
-    return texts.join(F.broadcast(chosen), "_key").orderBy("_key").select("text", "label").toArrow()
+    return texts.join(F.broadcast(chosen), "_key").groupBy("_key", "label").agg(F.min("text").alias("text")) \
+        .orderBy("_key", "label").select("text", "label").toArrow()
