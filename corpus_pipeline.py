@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.llm import decontaminate, jobs, ngram_join, ordinal_quality, toxicity, unigram_tokens
-from voltlake.session import warehouse
+from voltlake.session import materialize, warehouse
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -27,13 +27,13 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, unique and the same at every read: the id, then the row's place in the stored files."""
-    return docs.withColumn("_row", F.struct("doc_id", "_metadata.file_path", "_metadata.row_index"))
+    """Add ``_row``, the same at every read: the id, then a hash of the row's place in the stored files."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")))
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Drop the ``rows`` from keyed documents, and the key from the others."""
-    return docs.join(ngram_join.few(rows.distinct()), "_row", "left_anti").drop("_row")
+    return docs.join(ngram_join.few(materialize(rows.distinct())), "_row", "left_anti").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
