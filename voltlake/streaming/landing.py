@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.sources.feeds import FEED_NAMES, UTILITIES
 from voltlake.sources.landing import landing_file_counts
-from voltlake.streaming.sources import read_drop_stream
+from voltlake.streaming.sources import feed_schema, read_drop_stream
 
 
 def land_streams(
@@ -46,7 +46,7 @@ def land_streams(
     if until_caught_up:
         for q in queries:
             q.awaitTermination()
-    return {(u, f): spark.read.parquet(f"{out_root}/{u}_{f}") for u in UTILITIES for f in FEED_NAMES}
+    return {(u, f): spark.read.schema(feed_schema(u, f)).parquet(f"{out_root}/{u}_{f}") for u in UTILITIES for f in FEED_NAMES}
 
 
 def landing_stream_counts(
