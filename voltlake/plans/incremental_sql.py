@@ -31,7 +31,7 @@ SELECT * EXCLUDE (src_file, src_line) FROM r
 QUALIFY row_number() OVER (PARTITION BY utility_id, meter_id ORDER BY src_file DESC, src_line DESC) = 1
 """
 
-INTERVAL_UPSERT_SQL = f"""
+_RECORDS = f"""
 WITH {CONFORMED_CTES},
 drops AS (SELECT DISTINCT {_DROP} AS d FROM utility1_intervals
           UNION SELECT DISTINCT {_DROP} FROM utility2_intervals),
@@ -44,6 +44,9 @@ u2_asof AS (
   FROM u2_parsed r LEFT JOIN meters_asof m
     ON m.d = {_DROP.replace('src_file', 'r.src_file')} AND m.meter_id = r.meter_id),
 recs AS (SELECT * FROM u1_readings UNION ALL BY NAME SELECT * FROM u2_asof)
+"""
+
+INTERVAL_UPSERT_SQL = f"""{_RECORDS}
 SELECT utility_id, service_point_id, meter_id, interval_start_ts,
   {end_ts('interval_start_ts', 'duration_seconds')} AS interval_end_ts,
   duration_seconds, value, quality, channel, last_update_time, exported_at
@@ -53,6 +56,31 @@ QUALIFY row_number() OVER (
   ORDER BY src_file DESC, src_line DESC) = 1
 """
 
+#: A drop changes a day's total by the difference between its readings and those stored before.
+USAGE_SUMMARY_PUBLISH_SQL = f"""{_RECORDS}
+, brought AS (
+  SELECT *, {_DROP} AS "drop" FROM recs WHERE interval_start_ts IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY "drop", utility_id, service_point_id, meter_id, interval_start_ts, channel
+    ORDER BY src_file DESC, src_line DESC) = 1),
+steps AS (
+  SELECT *, lag(value) OVER readings AS old_value, row_number() OVER readings = 1 AS is_new FROM brought
+  WINDOW readings AS (PARTITION BY utility_id, service_point_id, meter_id, interval_start_ts, channel ORDER BY "drop")),
+days AS (
+  SELECT "drop", utility_id, coalesce(service_point_id, 'UNKNOWN_SERVICE_POINT') AS service_point_id,
+    date_trunc('day', interval_start_ts) AS bucket_start, count_if(is_new) AS added,
+    count_if(NOT is_new AND value IS DISTINCT FROM old_value) AS corrected,
+    sum(coalesce(value, 0) - coalesce(old_value, 0)) AS more, count(value) - count(old_value) AS more_values
+  FROM steps GROUP BY ALL),
+totals AS (
+  SELECT *, sum(more) OVER day AS new_total, sum(more_values) OVER day AS new_count, row_number() OVER day > 1 AS known
+  FROM days WINDOW day AS (PARTITION BY utility_id, service_point_id, bucket_start ORDER BY "drop"))
+SELECT "drop", utility_id, service_point_id, bucket_start, added, corrected,
+  CASE WHEN known THEN round(new_total - more, 6) END AS old_total, CAST(CASE WHEN known THEN new_count - more_values END AS BIGINT) AS old_count,
+  round(new_total, 6) AS new_total, CAST(new_count AS BIGINT) AS new_count
+FROM totals WHERE added + corrected > 0
+"""
+
 INTERVAL_DROP_STREAM_SQL = INTERVAL_UPSERT_SQL
 
 LANDING_LOAD_SQL = " UNION ALL ".join(
