@@ -21,20 +21,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.arrays import LOWER, WHITE, Texts, schema_with, slices, texts_of
+from voltlake.session import materialize
 
 Q = 8  # bytes of a q-gram, which are read as one 64-bit number
 WORDS = 13  # words of a passage; shorter items are one passage
 PASSAGE = 72  # most bytes of a passage, for long words and scripts without spaces
-SHORTEST = 40  # least bytes of a passage; shorter items are matched as a whole, without edits
+SHORTEST = 40  # least bytes of a passage; shorter items are matched as a whole
 PIECE = 8  # inside a long word, a passage starts every so many bytes
 EDIT_SHARE = 0.08  # edits allowed for each byte of a passage
 FILTER_BITS = 20
+PART_BYTES = 4 << 20  # text of benchmark items searched for at once
 SEARCH_BYTES = 1 << 20  # text searched at a time; candidates of one slice are aligned together
 
 
 class Passages(NamedTuple):
     """Items, their passages, and the index of the items' q-grams.
 
+    ``short`` has the items below ``Q`` bytes by their text.
     The passages of item ``i`` are ``own[i]`` up to ``own[i + 1]``;
     ``grams[i]`` occurs at ``first[i]`` up to ``first[i + 1]``.
     """
@@ -51,6 +54,7 @@ class Passages(NamedTuple):
     item: np.ndarray
     place: np.ndarray
     filter: np.ndarray  # by hash: whether any q-gram has it
+    short: dict[bytes, list[int]]  # places in ``items``
 
 
 def _squeezed(texts: Texts) -> tuple[Texts, np.ndarray]:
@@ -90,28 +94,34 @@ def _cuts(data: bytes) -> list[tuple[int, int]]:
 
 
 def index_passages(items: list[tuple[int, str]]) -> Passages:
-    """Cut benchmark items ``(id, text)`` into passages; items below ``Q`` bytes are left out."""
+    """Cut benchmark items ``(id, text)`` into passages; empty items are left out."""
     squeezed, _ = _squeezed(texts_of(pa.array([text for _, text in items], pa.string())))
-    owner, texts = [], []
+    owner, texts, brief = [], [], []
     for k, (item, _) in enumerate(items):
         data = squeezed.data[squeezed.offsets[k] : squeezed.offsets[k + 1]].tobytes().strip(b" ")
         if len(data) >= Q:
             owner.append(item)
             texts.append(data)
+        elif data:
+            brief.append((item, data))
+    short: dict[bytes, list[int]] = {}
+    for k, (_, data) in enumerate(brief, len(texts)):
+        short.setdefault(data, []).append(k)
     cuts = [_cuts(t) for t in texts]
     begin, end = np.array([c for own in cuts for c in own], np.int64).reshape(-1, 2).T
     size = end - begin
-    edits = np.where(size < SHORTEST, 0, size * EDIT_SHARE).astype(np.int64)
+    # Every edit can spoil Q q-grams, and a short item must keep one.
+    edits = np.minimum((size * EDIT_SHARE).astype(np.int64), size // Q - 1)
     grams = [_grams(np.frombuffer(t, np.uint8)) for t in texts]
     flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
     order = np.argsort(flat, kind="stable")
     distinct, first = np.unique(flat[order], return_index=True)
     seen = np.zeros(1 << FILTER_BITS, bool)
     seen[_bucket(flat)] = True
-    return Passages(np.array(owner, np.int64), texts, np.cumsum([0, *map(len, cuts)]), begin, size, edits,
+    return Passages(np.array(owner + [item for item, _ in brief], np.int64), texts, np.cumsum([0, *map(len, cuts)]), begin, size, edits,
                     size - Q + 1 - edits * Q, distinct, np.append(first, len(flat)),
                     np.repeat(np.arange(len(texts)), [len(g) for g in grams])[order],
-                    np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, int)])[order], seen)
+                    np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, int)])[order], seen, short)
 
 
 def _ranges(low: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -196,10 +206,16 @@ def find_passages(passages: Passages, texts: Texts) -> np.ndarray:
     """Rows ``(text, item, start, end, edits)`` of every region that matches an item, in bytes of the text.
 
     Matches of one item that overlap or touch are one region, with the edits of the best of them.
+    An item below ``Q`` bytes matches a text that holds nothing else, since such words occur in any text.
     """
     squeezed, at = _squeezed(texts)
-    found = _candidates(passages, squeezed)
+    found = _candidates(passages, squeezed) if passages.texts else np.zeros((0, 4), np.int64)
     rows = []
+    for k in np.flatnonzero(np.diff(squeezed.offsets) < Q + 2) if passages.short else ():
+        data = squeezed.data[squeezed.offsets[k] : squeezed.offsets[k + 1]].tobytes()
+        start = squeezed.offsets[k] + len(data) - len(data.lstrip(b" "))
+        own = passages.short.get(data.strip(b" "), [])
+        rows.append(np.array([(k, item, start, start + len(data.strip(b" ")), 0) for item in own], np.int64).reshape(-1, 5))
     for k in range(0, len(found), 4096):
         part = found[k : k + 4096]
         edits, start, stop = _aligned(passages, squeezed, part)
@@ -231,7 +247,7 @@ def find_leaks(docs: DataFrame, passages: Passages, key: str = "doc_id", text: s
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, part in slices(texts_of(batch.column(1)), SEARCH_BYTES) if passages.texts else ():
+            for first, _, part in slices(texts_of(batch.column(1)), SEARCH_BYTES) if len(passages.items) else ():
                 rows = find_passages(passages, part)
                 if len(rows):
                     yield pa.RecordBatch.from_arrays(
@@ -243,13 +259,22 @@ def find_leaks(docs: DataFrame, passages: Passages, key: str = "doc_id", text: s
     return rows.mapInArrow(search, schema_with(rows.drop("_text"), fields))
 
 
-def load_passages(benchmark: DataFrame, item: str = "item_id", text: str = "text", limit: int = 200_000) -> Passages:
-    """Index a benchmark table of at most ``limit`` items, which every task gets a copy of.
+def search_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+                     item: str = "item_id", item_text: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
+    """The regions of :func:`find_leaks` for a whole benchmark table.
 
-    A larger benchmark is refused, not cut: split it and search part by part.
+    Every task gets a copy of the items, so a benchmark above ``part_bytes`` is
+    searched in parts of about that size, each over all documents.  Repeated
+    items count once; items without an id or a text are not searched.
     """
-    rows = benchmark.select(F.col(item).cast("long"), F.col(text).cast("string")).where(f"`{item}` is not null") \
-        .distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} benchmark items; search them in parts")
-    return index_passages(sorted((r[0], r[1] or "") for r in rows))
+    items = benchmark.select(F.col(item).cast("long").alias("item"), F.col(item_text).cast("string").alias("body")) \
+        .where("item is not null and body is not null").distinct()
+    size = items.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    parts = 1 + size // part_bytes
+    found = None
+    for k in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item", "body"), F.lit(parts)) == k).collect()  # about part_bytes
+        leaks = find_leaks(docs, index_passages(sorted((r.item, r.body) for r in own)), key, text)
+        leaks = leaks if parts == 1 else materialize(leaks)
+        found = leaks if found is None else found.union(leaks)
+    return found

@@ -111,8 +111,7 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark passage found in a document."""
-    passages = decontaminate.load_passages(read(spark, root, "benchmark"))
-    return decontaminate.find_leaks(read(spark, root, "documents"), passages)
+    return decontaminate.search_benchmark(read(spark, root, "documents"), read(spark, root, "benchmark"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
