@@ -58,9 +58,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without benchmark passages."""
-    passages = decontaminate.load_passages(jobs.read(spark, sf_dir, "benchmark"))
     docs = _keyed(docs)
-    return _without(docs, decontaminate.find_leaks(docs, passages, key="_row").select("_row"))
+    leaks = decontaminate.search_benchmark(docs, jobs.read(spark, sf_dir, "benchmark"), key="_row")
+    return _without(docs, leaks.select("_row"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
