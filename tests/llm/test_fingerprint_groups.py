@@ -78,6 +78,11 @@ def test_every_close_pair_of_a_dense_cluster_is_found(spark):
             assert group[a] == group[b]
 
 
+def test_rows_of_the_grid_are_never_broadcast(spark, capsys):
+    linked_prints(spark.createDataFrame([(1,), (3,), (2**40,)], "print long")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_fingerprints_meet_where_their_bit_counts_are_near():
     rng = np.random.default_rng(1)
     own = rng.integers(-(2**63), 2**63, 200)

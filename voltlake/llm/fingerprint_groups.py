@@ -117,7 +117,8 @@ def linked_prints(prints: DataFrame) -> DataFrame:
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entered = prints.repartition(tasks).mapInArrow(enter, "point long, print long")
     shared = entered.groupBy("point").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
-    met = entered.join(shared.select("point"), "point").mapInArrow(compare, "pattern long, print long")
+    # Spark takes the rows entered for as few as the fingerprints and would broadcast them, so the join is named.
+    met = entered.hint("merge").join(shared.select("point"), "point").mapInArrow(compare, "pattern long, print long")
     # at most 65 fingerprints lie within one flip of a pattern
     near = met.groupBy("pattern").agg(F.collect_set("print").alias("prints")).where(F.size("prints") > 1)
     return near.select(F.array_min("prints").alias("a"), F.explode("prints").alias("b")).where("a < b").distinct()
