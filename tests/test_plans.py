@@ -48,3 +48,7 @@ def test_published_tables_change_together(spark, fresh_warehouse):
     quality.publish(layers)
     assert quality.published_table(spark, root, "usage_fact").count() == 0
     assert quality.published_table(spark, root, "usage_summary_daily").count() == 0
+
+
+def test_zip_areas_leave_out_unread_reading_columns(spark):
+    assert "exported_at" not in _plan(experience.usage_by_zip3(spark, data_dir("sf0.001")))

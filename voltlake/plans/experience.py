@@ -79,7 +79,7 @@ def usage_summary_corrected(spark: SparkSession, root: str) -> DataFrame:
 def usage_by_zip3(spark: SparkSession, root: str) -> DataFrame:
     """Daily usage per utility and masked three-digit ZIP area, from the masked fact."""
     layers = Layers(spark, root)
-    fact = usage_fact(layers, "external")
+    fact = usage_fact(layers, "external", layers.readings("value"))
     day, _ = bucket_bounds("interval_start_ts", "D")
     return (
         fact.groupBy("utility_id", F.col("zip").alias("zip3"), day.alias("bucket_start"))

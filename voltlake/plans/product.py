@@ -50,12 +50,15 @@ def location_attributes(service_points: DataFrame) -> DataFrame:
 
 
 def usage_fact(layers: Layers, level: str = "external", intervals: DataFrame | None = None) -> DataFrame:
-    """The 30-column fact (plus lineage) at an access level."""
+    """The 30-column fact (plus lineage) at an access level.
+
+    Columns that given ``intervals`` lack are left out, so a job can carry fewer through the lookups.
+    """
     iv = layers.first_intervals if intervals is None else intervals
     fact = left_lookup(iv, meter_attributes(layers.meters), ["utility_id", "meter_id"])
     fact = left_lookup(fact, location_attributes(layers.service_points), ["utility_id", "service_point_id"])
     fact = fact.withColumn("utility_id", F.coalesce(F.col("utility_id"), F.lit(UNKNOWN_UTILITY)))
-    return mask_pii(fact.select(*FACT_COLUMNS, *LINEAGE), level)
+    return mask_pii(fact.select(*[c for c in (*FACT_COLUMNS, *LINEAGE) if c in fact.columns]), level)
 
 
 def usage_fact_external(spark: SparkSession, root: str) -> DataFrame:
