@@ -22,19 +22,21 @@ def land_streams(
     out_root: str,
     checkpoint_root: str,
     until_caught_up: bool = True,
+    files_per_batch: dict[tuple[str, str], int] | None = None,
 ) -> dict[tuple[str, str], DataFrame]:
     """Run one landing stream per feed; return the landed tables.
 
     ``sources`` maps (utility, feed) to its drop folder.  With
     ``until_caught_up`` each stream processes every file available now and
     stops (``availableNow``); otherwise the streams keep running and are
-    returned untouched for the caller to manage.
+    returned untouched for the caller to manage.  ``files_per_batch`` tells how many
+    files a drop of each feed has, if more than one.
     """
     queries = []
     for u in UTILITIES:
         for f in FEED_NAMES:
             table = f"{u}_{f}"
-            stream = read_drop_stream(spark, sources[(u, f)], u, f)
+            stream = read_drop_stream(spark, sources[(u, f)], u, f, (files_per_batch or {}).get((u, f), 1))
             writer = (
                 stream.writeStream.format("parquet")
                 .option("path", f"{out_root}/{table}")
@@ -50,7 +52,8 @@ def land_streams(
 
 
 def landing_stream_counts(
-    spark: SparkSession, sources: dict[tuple[str, str], str], out_root: str, checkpoint_root: str
+    spark: SparkSession, sources: dict[tuple[str, str], str], out_root: str, checkpoint_root: str,
+    files_per_batch: dict[tuple[str, str], int] | None = None,
 ) -> DataFrame:
     """Land every available drop file, then count records per landed file."""
-    return landing_file_counts(land_streams(spark, sources, out_root, checkpoint_root))
+    return landing_file_counts(land_streams(spark, sources, out_root, checkpoint_root, files_per_batch=files_per_batch))
