@@ -79,7 +79,7 @@ def test_every_close_pair_of_a_dense_cluster_is_found(spark):
 
 
 def test_rows_of_the_grid_are_never_broadcast(spark, capsys):
-    linked_prints(spark.createDataFrame([(1,), (3,), (2**40,)], "print long")).explain()
+    linked_prints(spark.range(3).withColumnRenamed("id", "print")).explain()
     assert "Broadcast" not in capsys.readouterr().out
 
 
