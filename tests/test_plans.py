@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from compare import data_dir
 
+from voltlake.operators.dedup import pick_per_key
 from voltlake.plans import experience, quality
 from voltlake.plans.incremental import drop_of
-from voltlake.plans.layers import Layers
+from voltlake.plans.layers import U2_READING_KEY, Layers
 from voltlake.plans.product import usage_fact
+from voltlake.schemas import INTERVAL_KEY
 from voltlake.sources.landing import read_landing_table
 
 
@@ -52,3 +54,9 @@ def test_published_tables_change_together(spark, fresh_warehouse):
 
 def test_zip_areas_leave_out_unread_reading_columns(spark):
     assert "exported_at" not in _plan(experience.usage_by_zip3(spark, data_dir("sf0.001")))
+
+
+def test_readings_are_sorted_by_their_most_telling_key(spark):
+    layers = Layers(spark, data_dir("sf0.001"))
+    assert "Sort [interval_start_ts" in _plan(pick_per_key(layers.reading_records("UTILITY1"), INTERVAL_KEY))
+    assert "Sort [meter_id" in _plan(pick_per_key(layers.reading_records("UTILITY2"), U2_READING_KEY))

@@ -35,8 +35,9 @@ from voltlake.session import use_utc
 from voltlake.sources.landing import read_feeds
 
 # Utility 2 readings get their service point from their meter, so within
-# that utility the reading key reduces to these columns.
-U2_READING_KEY = ("utility_id", "meter_id", "interval_start_ts", "channel")
+# that utility the reading key reduces to these columns.  Its starts are only
+# dates, so the meter tells more rows apart and comes first in the sort.
+U2_READING_KEY = ("meter_id", "interval_start_ts", "channel", "utility_id")
 
 
 class Layers:

@@ -54,7 +54,8 @@ INTERVAL_COLUMNS = (
     "last_update_time",
     "exported_at",
 )
-INTERVAL_KEY = ("utility_id", "service_point_id", "meter_id", "interval_start_ts", "channel")
+# Starts come first: Spark sorts by the first eight bytes of the first key, and falls back to slow comparisons of whole rows where those are equal.
+INTERVAL_KEY = ("interval_start_ts", "meter_id", "service_point_id", "channel", "utility_id")
 
 # Usage fact: base reading columns, location, rest of the reading, meter
 # attributes, then service point attributes.
