@@ -60,3 +60,14 @@ def test_readings_are_sorted_by_their_most_telling_key(spark):
     layers = Layers(spark, data_dir("sf0.001"))
     assert "Sort [interval_start_ts" in _plan(pick_per_key(layers.reading_records("UTILITY1"), INTERVAL_KEY))
     assert "Sort [meter_id" in _plan(pick_per_key(layers.reading_records("UTILITY2"), U2_READING_KEY))
+
+
+def test_lookups_of_readings_do_not_sort_them(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        fact = usage_fact(Layers(spark, data_dir("sf0.001")), "external")
+        fact.collect()
+        final = _plan(fact).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final

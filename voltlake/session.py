@@ -17,16 +17,19 @@ LAYOUT_VERSION = "v3"
 
 # The JVM never compiles a method above this many bytes, and Spark would make one of all parse steps of a reading.
 COMPILED_BYTES = 8000
+# Lookups onto tables with less than this in every partition hash them, and need not sort the readings.
+HASHED_LOOKUP = "64m"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, and set the session up for parsing many readings.
+    """Pin the session time zone to UTC, and set the session up for parsing and lookups of many readings.
 
     Buckets are UTC calendar periods and bucket bounds are naive UTC, and
     Spark truncates and converts timestamps in the session zone.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.codegen.hugeMethodLimit", COMPILED_BYTES)
+    spark.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", HASHED_LOOKUP)
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
