@@ -6,7 +6,7 @@ import pytest
 from compare import data_dir
 
 from voltlake.operators.dedup import pick_per_key
-from voltlake.plans import experience, quality
+from voltlake.plans import delivery, experience, quality
 from voltlake.plans.incremental import drop_of
 from voltlake.plans.layers import U2_READING_KEY, Layers
 from voltlake.plans.product import usage_fact
@@ -71,3 +71,12 @@ def test_lookups_of_readings_do_not_sort_them(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
+
+
+def test_gap_report_parses_the_readings_once(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the first plan shows what is reused
+    try:
+        plan = _plan(delivery.dq_interval_gaps(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == 2  # one of each utility

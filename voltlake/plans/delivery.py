@@ -52,12 +52,14 @@ def interval_gaps(readings: DataFrame, first: dt.date = FIRST_DAY, last: dt.date
     starts carry only a date, so there every record counts.
     """
     series = ["utility_id", "meter_id", "channel"]
-    usable = F.col("meter_id").isNotNull() & F.col("channel").isNotNull() & F.col("interval_start_ts").isNotNull()
-    starts = readings.groupBy(*series, "interval_start_ts", "duration_seconds").agg(F.count("*").alias("n")).where(usable)
+    usable = F.count_if(F.col("meter_id").isNotNull() & F.col("channel").isNotNull() & F.col("interval_start_ts").isNotNull())
+    # A filter on the keys themselves would move below the aggregation and parse every record once more.
+    starts = readings.groupBy(*series, "interval_start_ts", "duration_seconds").agg(usable.alias("n")).where("n > 0")
 
     duration = F.col("duration_seconds")
-    lengths = starts.where(is_finite(duration) & (duration >= 1)).groupBy(*series, "duration_seconds").agg(F.sum("n").alias("n")) \
-        .groupBy(*series).agg(F.min_by("duration_seconds", F.struct(-F.col("n"), "duration_seconds")).alias("interval_seconds"))
+    usual = F.when(is_finite(duration) & (duration >= 1), F.struct(-F.col("n"), "duration_seconds"))  # others are passed over
+    lengths = starts.groupBy(*series, "duration_seconds").agg(F.sum("n").alias("n")) \
+        .groupBy(*series).agg(F.min_by("duration_seconds", usual).alias("interval_seconds"))
 
     received = F.when(F.col("utility_id") == UTILITY1, F.count("*")).otherwise(F.sum("n"))
     days = starts.groupBy(*series, "interval_start_ts").agg(F.sum("n").alias("n")) \
@@ -70,7 +72,10 @@ def interval_gaps(readings: DataFrame, first: dt.date = FIRST_DAY, last: dt.date
     filled = calendar.select(*series, F.inline(F.concat("sent", none)))
 
     expected = F.floor(86400 / F.col("interval_seconds"))
-    return filled.join(lengths, series, "left").select(
+    # Matched as if nulls could occur: a join that rules them out would filter, and so parse, the records for itself.
+    lengths = lengths.toDF(*[f"_{name}" for name in series], "interval_seconds")
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in series]
+    return filled.join(lengths, same, "left").select(
         *series, "day", "interval_seconds", expected.alias("expected"), "received", (expected - F.col("received")).alias("missing"))
 
 
