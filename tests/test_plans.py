@@ -6,7 +6,7 @@ import pytest
 from compare import data_dir
 
 from voltlake.operators.dedup import pick_per_key
-from voltlake.plans import delivery, experience, quality
+from voltlake.plans import delivery, experience, patterns, quality
 from voltlake.plans.incremental import drop_of
 from voltlake.plans.layers import U2_READING_KEY, Layers
 from voltlake.plans.product import usage_fact
@@ -80,3 +80,9 @@ def test_gap_report_parses_the_readings_once(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert plan.count("FileScan parquet") == 2  # one of each utility
+
+
+def test_load_profile_parses_starts_outside_filters(spark):
+    plan = _plan(patterns.usage_load_profile(spark, data_dir("sf0.001")))
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not [line for line in filters if "timestamp#" in line]

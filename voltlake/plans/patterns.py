@@ -89,14 +89,17 @@ def load_profile(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     included.  Utility 2 sends local dates without an hour.  The mean is per distinct
     local date, so that 5-minute and 15-minute readings compare; the hour that
     is repeated when clocks go back adds to its day once.
+
+    Readings without a start are dropped after the first aggregation, as a filter before it
+    would move down to the records and parse each of them once more.
     """
     start = F.col("interval_start_ts")
     timed = F.col("utility_id") == UTILITY1
     local = F.when(timed, F.from_utc_timestamp(start, zone)).otherwise(start)
-    per_day = readings.where(F.col("service_point_id").isNotNull() & start.isNotNull() & is_finite(F.col("value"))) \
+    per_day = readings.where(F.col("service_point_id").isNotNull() & is_finite(F.col("value"))) \
         .withColumn("local", local) \
         .groupBy(*SERIES, F.to_date("local").alias("date"), F.when(timed, F.hour("local")).alias("local_hour")) \
-        .agg(F.sum("value").alias("usage"), F.max("value").alias("max_value"))
+        .agg(F.sum("value").alias("usage"), F.max("value").alias("max_value"), F.count(start).alias("starts")).where("starts > 0")
     return per_day.groupBy(*SERIES, (F.weekday("date") >= 5).alias("weekend"), "local_hour").agg(
         F.count("*").alias("days"), (F.sum("usage") / F.count("*")).alias("mean_usage"), F.max("max_value").alias("max_value"))
 
