@@ -11,6 +11,7 @@ from voltlake.plans.incremental import drop_of
 from voltlake.plans.layers import U2_READING_KEY, Layers
 from voltlake.plans.product import usage_fact
 from voltlake.schemas import INTERVAL_KEY
+from voltlake.session import use_utc
 from voltlake.sources.landing import read_landing_table
 
 
@@ -86,3 +87,13 @@ def test_load_profile_parses_starts_outside_filters(spark):
     plan = _plan(patterns.usage_load_profile(spark, data_dir("sf0.001")))
     filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
     assert filters and not [line for line in filters if "timestamp#" in line]
+
+
+def test_tasks_read_few_files_of_readings(spark, tmp_path):
+    spark.range(0, 16, 1, 16).write.parquet(f"{tmp_path}/t")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # as if the table were large for the cluster
+    try:
+        use_utc(spark)
+        assert spark.read.parquet(f"{tmp_path}/t").rdd.getNumPartitions() >= 4
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")

@@ -19,6 +19,8 @@ LAYOUT_VERSION = "v3"
 COMPILED_BYTES = 8000
 # Lookups onto tables with less than this in every partition hash them, and need not sort the readings.
 HASHED_LOOKUP = "64m"
+# Readings are stored in a few bytes each, so one task would hold tens of millions of them from files of the usual split size.
+SPLIT_BYTES = "16m"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -29,6 +31,7 @@ def use_utc(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.codegen.hugeMethodLimit", COMPILED_BYTES)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
     spark.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", HASHED_LOOKUP)
 
 
