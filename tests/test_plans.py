@@ -97,3 +97,9 @@ def test_tasks_read_few_files_of_readings(spark, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/t").rdd.getNumPartitions() >= 4
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_shuffles_start_with_many_partitions(spark):
+    use_utc(spark)
+    # the session itself asks for 8
+    assert "hashpartitioning(id#" in (plan := _plan(spark.range(10).groupBy("id").count())) and ", 200, " in plan

@@ -21,6 +21,10 @@ COMPILED_BYTES = 8000
 HASHED_LOOKUP = "64m"
 # Readings are stored in a few bytes each, so one task would hold tens of millions of them from files of the usual split size.
 SPLIT_BYTES = "16m"
+# Shuffles start with so many partitions, and small ones are joined up to this size.  With fewer, each would hold ever
+# more readings, until a task spills them to disk or runs out of memory.
+SHUFFLE_PARTITIONS = 200
+SHUFFLE_BYTES = "32m"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -33,6 +37,8 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.codegen.hugeMethodLimit", COMPILED_BYTES)
     spark.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
     spark.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", HASHED_LOOKUP)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", SHUFFLE_PARTITIONS)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLE_BYTES)
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
