@@ -103,3 +103,8 @@ def test_shuffles_start_with_many_partitions(spark):
     use_utc(spark)
     # the session itself asks for 8
     assert "hashpartitioning(id#" in (plan := _plan(spark.range(10).groupBy("id").count())) and ", 200, " in plan
+
+
+@pytest.mark.parametrize("check", [quality.orphan_meter_count, quality.foreign_key_violations, quality.missing_service_points])
+def test_unknown_keys_are_looked_up_after_the_readings_are_counted(spark, check):
+    assert "LeftAnti" not in _plan(check(Layers(spark, data_dir("sf0.001"))))

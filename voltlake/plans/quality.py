@@ -152,8 +152,15 @@ def layer_counts(layers: Layers, summary: DataFrame | None = None, fact: DataFra
 def orphan_meter_count(layers: Layers) -> DataFrame:
     """Distinct reading meter IDs that no conformed meter has (bare ID text)."""
     ids = layers.readings().where(F.col("meter_id").isNotNull()).select("meter_id").distinct()
-    known = layers.meters.where(F.col("meter_id").isNotNull()).select("meter_id").distinct()
-    return ids.join(known, "meter_id", "left_anti").agg(F.count(F.lit(1)).alias("orphan_meter_ids"))
+    return _unknown(ids, layers.meters, ["meter_id"]).agg(F.count(F.lit(1)).alias("orphan_meter_ids"))
+
+
+def _unknown(per_key: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``per_key`` whose key does not occur in ``known``.
+
+    Spark would run an anti join before the aggregation that made ``per_key``, on every reading.
+    """
+    return key_exists(per_key, known, keys, "known").where(~F.col("known")).drop("known")
 
 
 def _service_point_use(layers: Layers, keys: list[str]) -> DataFrame:
@@ -194,10 +201,7 @@ def missing_service_points(layers: Layers) -> DataFrame:
             F.max("interval_start_ts").alias("last_start"),
         )
     )
-    known = layers.service_points.where(F.col("service_point_id").isNotNull()).select(
-        "utility_id", "service_point_id"
-    )
-    orphans = per_meter.join(known, ["utility_id", "service_point_id"], "left_anti")
+    orphans = _unknown(per_meter, layers.service_points, ["utility_id", "service_point_id"])
     return orphans.groupBy("utility_id", "service_point_id").agg(
         F.sum("n").cast("long").alias("readings"),
         F.count("meter_id").alias("meters"),
@@ -248,8 +252,7 @@ def key_violations(layers: Layers) -> DataFrame:
 def foreign_key_violations(layers: Layers) -> DataFrame:
     """Reading (utility, meter) keys no conformed meter has, with their reading counts."""
     per_key = layers.readings().groupBy("utility_id", "meter_id").agg(F.count(F.lit(1)).alias("readings"))
-    known = layers.meters.where(F.col("meter_id").isNotNull()).select("utility_id", "meter_id")
-    return per_key.join(known, ["utility_id", "meter_id"], "left_anti")
+    return _unknown(per_key, layers.meters, ["utility_id", "meter_id"])
 
 
 def null_keys(layers: Layers) -> DataFrame:
