@@ -7,7 +7,7 @@ from compare import data_dir
 
 from voltlake.operators.dedup import pick_per_key
 from voltlake.plans import delivery, experience, patterns, quality
-from voltlake.plans.incremental import drop_of
+from voltlake.plans.incremental import drop_of, rows_of
 from voltlake.plans.layers import U2_READING_KEY, Layers
 from voltlake.plans.product import usage_fact
 from voltlake.schemas import INTERVAL_KEY
@@ -108,3 +108,9 @@ def test_shuffles_start_with_many_partitions(spark):
 @pytest.mark.parametrize("check", [quality.orphan_meter_count, quality.foreign_key_violations, quality.missing_service_points])
 def test_unknown_keys_are_looked_up_after_the_readings_are_counted(spark, check):
     assert "LeftAnti" not in _plan(check(Layers(spark, data_dir("sf0.001"))))
+
+
+def test_files_of_other_drops_are_skipped(spark):
+    raw = read_landing_table(spark, data_dir("sf0.001"), "utility2", "intervals")
+    assert "StringContains(src_file,2025-02/)" in _plan(rows_of(raw, "2025-02"))
+    assert rows_of(raw, "2025-02").count() == raw.where(drop_of() == "2025-02").count() > 0
