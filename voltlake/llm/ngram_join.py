@@ -167,6 +167,7 @@ def shared_tiles(docs: DataFrame, text: str = "text", size: int = WORDS, percent
 
     Each task first gathers its own tiles: only one row of a tile goes to the
     common shuffle key, so a large group of copies is spread over all keys.
+    That row has its tile in ``route`` alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,14 +188,16 @@ def shared_tiles(docs: DataFrame, text: str = "text", size: int = WORDS, percent
             head = np.append(True, tile[1:] != tile[:-1])
             several = np.append(~head[1:], False) | ~head
             route = np.where(head, tile, mixed(tile ^ set_id))
-            yield pa.RecordBatch.from_arrays([_signed(route), _signed(tile), _signed(set_id), pa.array(several)],
-                                             ["route", "tile", "set_id", "several"])
+            # Compression in the shuffle takes out what neighbouring rows repeat: most lack a tile, and a set's rows stay together.
+            together = np.argsort(set_id, kind="stable")
+            yield pa.RecordBatch.from_arrays([pa.array(tile.view(np.int64), mask=head), pa.array(several), _signed(route), _signed(set_id)],
+                                             ["tile", "several", "route", "set_id"]).take(pa.array(together))
 
     rows = docs.select(F.col(text).cast("string").alias("_text")) \
-        .mapInArrow(run, "route long, tile long, set_id long, several boolean")
+        .mapInArrow(run, "tile long, several boolean, route long, set_id long")
     route = Window.partitionBy("route")
     return rows.withColumn("low", F.min("set_id").over(route)).withColumn("high", F.max("set_id").over(route)) \
-        .where("several or low < high").select("tile", "set_id").distinct()
+        .where("several or low < high").select(F.coalesce("tile", "route").alias("tile"), "set_id").distinct()
 
 
 def _telling_tiles(tiles: DataFrame) -> DataFrame:
