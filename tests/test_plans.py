@@ -102,7 +102,8 @@ def test_tasks_read_few_files_of_readings(spark, tmp_path):
 def test_shuffles_start_with_many_partitions(spark):
     use_utc(spark)
     # the session itself asks for 8
-    assert "hashpartitioning(id#" in (plan := _plan(spark.range(10).groupBy("id").count())) and ", 200, " in plan
+    exchange = [line for line in _plan(spark.range(10).selectExpr("id % 3 AS k").groupBy("k").count()).splitlines() if "Exchange" in line]
+    assert exchange and all(", 200)" in line for line in exchange)
 
 
 @pytest.mark.parametrize("check", [quality.orphan_meter_count, quality.foreign_key_violations, quality.missing_service_points])
